@@ -34,15 +34,20 @@ def money_sum(column: str) -> Column:
     return F.sum(F.col(column)).cast(MONEY_SUM)
 
 
-def exact_mean(column: str) -> Column:
-    """Mean of a money column in whole cents, rounded half away from zero.
+def exact_mean_sql(column: str) -> str:
+    """SQL for the mean of a money column in whole cents, rounded half away from zero.
 
     With S the sum in cents and n the count of non-null values, the mean is
     ``sign(S) * ((2|S| + n) div (2n))`` cents. Null when n is 0.
     """
-    c = f"`{column}`"
+    c = "`" + column.replace("`", "``") + "`"
     cents = f"CAST(sum({c}) * 100 AS DECIMAL(38,0))"
     n = f"count({c})"
     magnitude = f"((2 * abs({cents}) + {n}) div (2 * {n}))"
     signed = f"CASE WHEN {cents} < 0 THEN -{magnitude} ELSE {magnitude} END"
-    return F.expr(f"CAST(CAST({signed} AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))")
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))"
+
+
+def exact_mean(column: str) -> Column:
+    """Aggregate column for :func:`exact_mean_sql`."""
+    return F.expr(exact_mean_sql(column))
