@@ -42,6 +42,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Local test runs only: skip checksum side files and list folders on the driver.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.fs.file.impl.disable.cache", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
