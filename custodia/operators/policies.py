@@ -66,6 +66,10 @@ REASONS = ["missing_table", "no_grantees", "parse_error", "unknown_column", "not
 class Policy:
     policy_id: str
     filter_predicate: str
+    grantees: tuple[str, ...] = ()
+
+    def lists(self, principal: str) -> bool:
+        return principal in self.grantees
 
 
 def _check_predicates(spark: SparkSession, table: str, predicates: list[str]) -> dict[str, str | None]:
@@ -234,11 +238,12 @@ def grantee_pairs(in_force_on_table: DataFrame) -> DataFrame:
 
 def load_policies(in_force_on_table: DataFrame) -> list[Policy]:
     """The few policies in force on one table, brought to the driver to build a filter."""
-    rows = in_force_on_table.select("policy_id", "filter_predicate") \
+    rows = in_force_on_table.select("policy_id", "filter_predicate", "grantee_list") \
         .limit(MAX_POLICIES_PER_TABLE + 1).collect()
     if len(rows) > MAX_POLICIES_PER_TABLE:
         raise ValueError(f"more than {MAX_POLICIES_PER_TABLE} policies in force on one table")
-    return sorted((Policy(r.policy_id, r.filter_predicate) for r in rows), key=lambda p: p.policy_id)
+    return sorted((Policy(r.policy_id, r.filter_predicate, tuple(g for g in (r.grantee_list or []) if g is not None))
+                   for r in rows), key=lambda p: p.policy_id)
 
 
 def principal_filter(policies: list[Policy], granted: set[str]) -> Column:

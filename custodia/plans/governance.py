@@ -40,16 +40,24 @@ class Catalog:
         self.grants = read_table(spark, source_dir, ACCESS_GRANTS)
         self.objects = read_table(spark, source_dir, WAREHOUSE_OBJECTS)
         self.definitions = read_table(spark, source_dir, ROW_POLICIES)
+        self._in_force: DataFrame | None = None
+        self._fact: tuple[list[policies.Policy], DataFrame] | None = None
 
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, ACCESS_REQUESTS)
 
     def in_force(self) -> DataFrame:
-        return policies.policies_in_force(self.definitions, self.objects)
+        """Policies in force, judged once per catalog and kept in memory (one row per policy)."""
+        if self._in_force is None:
+            self._in_force = policies.policies_in_force(self.definitions, self.objects).cache()
+        return self._in_force
 
     def fact_policies(self) -> tuple[list[policies.Policy], DataFrame]:
-        on_fact = policies.on_table(self.in_force(), FACT_LAYER, FACT_NAME)
-        return policies.load_policies(on_fact), on_fact
+        """Policies in force on the fact table, on the driver and as a DataFrame."""
+        if self._fact is None:
+            on_fact = policies.on_table(self.in_force(), FACT_LAYER, FACT_NAME)
+            self._fact = (policies.load_policies(on_fact), on_fact)
+        return self._fact
 
     def require(self, principal: str, layer: str, obj: str) -> None:
         """Raise :class:`AccessDeniedError` unless ``principal`` may read ``layer.obj``."""
@@ -64,11 +72,8 @@ def governed_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visible_fact(catalog: Catalog, principal: str) -> DataFrame:
     """Fact rows visible to ``principal`` under the policies in force (no grant check)."""
-    in_force, on_fact = catalog.fact_policies()
-    granted = {
-        r.policy_id for r in on_fact.where(F.array_contains("grantee_list", principal))
-        .select("policy_id").collect()
-    }
+    in_force, _ = catalog.fact_policies()
+    granted = {p.policy_id for p in in_force if p.lists(principal)}
     fact = governed_fact(catalog.spark, catalog.source_dir)
     return fact.where(policies.principal_filter(in_force, granted))
 

@@ -206,7 +206,28 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 # --- partition maintenance ----------------------------------------------------------
 
-def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> DataFrame:
+# Sale days one batch may touch; a day per calendar day of history fits easily.
+MAX_TOUCHED_DAYS = 100_000
+
+
+def touched_days(batch: DataFrame) -> list[dt.date | None]:
+    """Distinct sale days of a batch (null included), size-checked, for static partition pruning."""
+    rows = batch.select("fecha").distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
+    if len(rows) > MAX_TOUCHED_DAYS:
+        raise ValueError(f"a batch touching more than {MAX_TOUCHED_DAYS} days should rebuild the table")
+    return [r.fecha for r in rows]
+
+
+def on_days(df: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """Rows of ``df`` on the given days; a literal list, so Spark prunes the other partitions."""
+    dated = [d for d in days if d is not None]
+    cond = F.col("fecha").isin(dated) if dated else F.lit(False)
+    if None in days:
+        cond = cond | F.col("fecha").isNull()
+    return df.where(cond)
+
+
+def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> list[dt.date | None]:
     """Rewrite, in place, only the day partitions of the fact table that ``batch`` touches.
 
     The new content of a touched day is its current rows plus the batch's
@@ -216,9 +237,8 @@ def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """
     spark = wh.spark
     path = wh.current_path(*FACT)
-    current = wh.table(*FACT)
-    days = batch.select("fecha").distinct()
-    kept = current.join(days, current["fecha"].eqNullSafe(days["fecha"]), "left_semi")
+    days = touched_days(batch)
+    kept = on_days(wh.table(*FACT), days)
     incoming = fact_rows(batch, F.current_timestamp(), with_processed_at=True)
     stage_path = f"{wh.root}/_staging/{FACT[1]}-{int(_now().timestamp() * 1000)}"
     kept.unionByName(incoming).write.mode("errorifexists").parquet(stage_path)
@@ -227,7 +247,8 @@ def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> DataFrame:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged.select(*[c for c in staged.columns if c != "fecha"], "fecha") \
-            .repartitionByRange("fecha", "region").sortWithinPartitions("fecha", "region") \
+            .repartitionByRange("fecha", "region", "id_venta") \
+            .sortWithinPartitions(F.col("fecha").asc_nulls_first(), F.col("region").asc_nulls_first()) \
             .write.mode("overwrite").partitionBy("fecha").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -246,9 +267,7 @@ def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff:
     instant = F.lit(cutoff).cast("timestamp")
     publish_fact(wh, staged.where(F.col("_cargado_at") < instant))
     days = overwrite_partitions(wh, staged.where(F.col("_cargado_at") >= instant))
-    table = wh.table(*FACT)
-    touched = table.join(days, table["fecha"].eqNullSafe(days["fecha"]), "left_semi")
-    return touched.groupBy("fecha").agg(F.count(F.lit(1)).alias("filas"))
+    return on_days(wh.table(*FACT), days).groupBy("fecha").agg(F.count(F.lit(1)).alias("filas"))
 
 
 def partition_files(spark: SparkSession, path: str) -> DataFrame:

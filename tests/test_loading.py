@@ -246,7 +246,7 @@ def test_late_rows_rewrite_only_touched_days(spark, data_root, scratch):
     path = wh.current_path("dw_core", "fact_ventas").replace("file:", "")
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
     days = loading.overwrite_partitions(wh, staged.where(F.col("_cargado_at") >= F.lit(cutoff)))
-    touched = {f"fecha={r.fecha}" if r.fecha else "fecha=__HIVE_DEFAULT_PARTITION__" for r in days.collect()}
+    touched = {f"fecha={d}" if d else "fecha=__HIVE_DEFAULT_PARTITION__" for d in days}
     after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
     for d, files in before.items():
         if d not in touched:
