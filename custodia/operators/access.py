@@ -159,3 +159,23 @@ def may_read(principals: DataFrame, grants: DataFrame, objects: DataFrame,
     probe = spark.createDataFrame([(principal, layer, obj)], "principal string, layer string, object string")
     row = decide_requests(probe, principals, grants, objects).select("outcome").first()
     return row is not None and row.outcome == "allowed"
+
+
+def grant_history(grants: DataFrame) -> DataFrame:
+    """Spans over which each (principal, layer) held read or write access, from the grants log.
+
+    The log only adds entries, so access only rises: read from the first
+    READER entry until the first WRITER entry, write from then on. A span
+    with a null ``hasta`` is still in force.
+    """
+    firsts = grants.where(F.col("role").isin(READ_ROLES)).groupBy("principal", "layer").agg(
+        F.min(F.when(F.col("role") == "READER", F.col("granted_at"))).alias("_r"),
+        F.min(F.when(F.col("role") == "WRITER", F.col("granted_at"))).alias("_w"),
+    )
+    read = firsts.where(F.col("_r").isNotNull() & (F.col("_w").isNull() | (F.col("_r") < F.col("_w")))) \
+        .select("principal", "layer", F.lit("read").alias("access"), F.col("_r").alias("desde"),
+                F.col("_w").alias("hasta"))
+    write = firsts.where(F.col("_w").isNotNull()).select(
+        "principal", "layer", F.lit("write").alias("access"), F.col("_w").alias("desde"),
+        F.lit(None).cast("timestamp").alias("hasta"))
+    return read.unionByName(write)

@@ -59,6 +59,7 @@ FACT_TABLE = ("dw_core", "fact_ventas")
 MAX_POLICIES_PER_TABLE = 5_000
 ALL_ROWS = "\u0000all"
 
+# Rejection reasons, in the order they are checked.
 REASONS = ["missing_table", "no_grantees", "parse_error", "unknown_column", "not_boolean"]
 
 

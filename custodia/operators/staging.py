@@ -180,3 +180,17 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def latest_fact(merged: DataFrame) -> DataFrame:
     """The nine sale columns and exact total of each id's latest version."""
     return merged.select(*SALE_COLUMNS, net_total().alias("total"))
+
+
+def quarantine_trend(staged: DataFrame) -> DataFrame:
+    """Quarantined staged rows per UTC load day and reason, with the upload files involved.
+
+    A rising count for one reason on one day points at a broken upstream export.
+    """
+    judged = staged.select(utc_date("_cargado_at").alias("dia_carga"), "_archivo",
+                           quarantine_reason().alias("reason"))
+    return (
+        judged.where(F.col("reason").isNotNull())
+        .groupBy("dia_carga", "reason")
+        .agg(F.count(F.lit(1)).alias("filas"), F.count_distinct("_archivo").alias("archivos"))
+    )

@@ -296,3 +296,8 @@ def governed_top_groups(spark: SparkSession, source_dir: str, principal: str = "
                         k: int = 5) -> DataFrame:
     """The ``k`` best summary groups ``principal`` is allowed to see."""
     return sales.top_groups(rls_serving_view(spark, source_dir, principal), k)
+
+
+def grant_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans over which each principal held read or write access to each layer."""
+    return access.grant_history(read_table(spark, source_dir, ACCESS_GRANTS))

@@ -66,3 +66,8 @@ def seller_segmentation(spark: SparkSession, source_dir: str, k: int = 4) -> Dat
 def daily_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
     """Each region's forecast daily total for the days after the last sale day."""
     return insights.daily_forecast(fact_rows(_staged(spark, source_dir)), horizon)
+
+
+def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined staged rows per load day and reason."""
+    return staging.quarantine_trend(_staged(spark, source_dir))

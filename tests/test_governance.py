@@ -22,6 +22,7 @@ SQL_CASES = [
     ("object_readers", governance.object_readers),
     ("grant_orphans", governance.grant_orphans),
     ("layer_access_validation", governance.layer_access_validation),
+    ("grant_history", governance.grant_history),
 ]
 
 

@@ -282,3 +282,26 @@ def test_refresh_twice_same_rows(spark, data_root, scratch):
     assert first == second
     staged = spark_rows(wh.table("dw_staging", "stg_ventas").select(*SALE_COLUMNS))
     assert len(first) == len(staged)
+
+
+WRITE_CASES = [
+    ("partitioned_write", loading.partitioned_write),
+    ("partition_compaction", loading.partition_compaction),
+    ("partition_overwrite_late_rows", loading.partition_overwrite_late_rows),
+    ("date_range_read", loading.date_range_read),
+    ("load_report", loading.load_report),
+]
+
+
+@pytest.mark.parametrize("name,job", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
+def test_write_jobs_match_sql(spark, data_root, scratch, name, job):
+    src = f"{data_root}/odd"
+    got = spark_rows(job(spark, src, warehouse=Warehouse(spark, scratch)))
+    assert_same_rows(got, duckdb_rows(reference_sql(name), src, ["ventas_stage"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_drift_matches_sql(spark, data_root, folder):
+    src = f"{data_root}/{folder}"
+    assert_same_rows(spark_rows(loading.csv_header_drift(spark, src)),
+                     duckdb_rows(reference_sql("csv_header_drift"), src, ["ventas_csv"]))

@@ -21,6 +21,7 @@ CASES = [
     ("late_arrivals_report", quality.late_arrivals_report),
     ("text_variant_report", quality.text_variant_report),
     ("fact_upsert_latest", upserts.fact_upsert_latest),
+    ("quarantine_trend", quality.quarantine_trend),
 ]
 
 
