@@ -13,6 +13,7 @@ holding the session or the files can read around it.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
@@ -76,53 +77,38 @@ class Policy:
 def _check_predicates(spark: SparkSession, table: str, predicates: list[str]) -> dict[str, str | None]:
     """Reason each predicate is rejected for ``table`` (None when valid).
 
-    Spark's own parser and analyzer judge the text: the predicates are
-    parsed and resolved together against an empty relation with the table's
-    columns, and only a failing batch is split to find the culprits, so the
-    usual all-valid catalog costs one analysis.
+    Spark's own parser and analyzer judge the text. All predicates are first
+    resolved together against an empty relation with the table's columns, so
+    an all-valid catalog costs one analysis; when that fails, each predicate
+    is analysed on its own.
     """
     schema = TABLE_SCHEMAS.get(table, StructType([]))
     empty = spark.createDataFrame([], schema)
-    verdict: dict[str, str | None] = {}
 
-    def resolve(batch: list[str]) -> None:
-        if not batch:
-            return
-        try:
-            fields = empty.select(*[F.expr(t).alias(f"p{i}") for i, t in enumerate(batch)]).schema.fields
-            boolean = [t for t, f in zip(batch, fields) if isinstance(f.dataType, BooleanType)]
-            for t, f in zip(batch, fields):
-                if not isinstance(f.dataType, BooleanType):
-                    verdict[t] = "not_boolean"
-            filters(boolean)
-        except AnalysisException as err:
-            if len(batch) == 1:
-                verdict[batch[0]] = _reason(err)
-            else:
-                half = len(batch) // 2
-                resolve(batch[:half])
-                resolve(batch[half:])
-
-    def filters(batch: list[str]) -> None:
-        # A row filter must be a per-row expression: aggregates and windows are refused.
-        if not batch:
-            return
-        try:
+    def judge(batch: list[str]) -> dict[str, str | None]:
+        fields = empty.select(*[F.expr(t).alias(f"p{i}") for i, t in enumerate(batch)]).schema.fields
+        out = {t: (None if isinstance(f.dataType, BooleanType) else "not_boolean") for t, f in zip(batch, fields)}
+        boolean = [t for t in batch if out[t] is None]
+        if boolean:
+            # A row filter must be a per-row expression: aggregates and windows are refused here.
             plan = empty
-            for t in batch:
+            for t in boolean:
                 plan = plan.where(F.expr(t))
             plan.schema
-            for t in batch:
-                verdict[t] = None
-        except AnalysisException as err:
-            if len(batch) == 1:
-                verdict[batch[0]] = "parse_error" if isinstance(err, ParseException) else "not_boolean"
-            else:
-                half = len(batch) // 2
-                filters(batch[:half])
-                filters(batch[half:])
+        return out
 
-    resolve(list(predicates))
+    try:
+        return judge(list(predicates))
+    except AnalysisException:
+        pass
+    verdict: dict[str, str | None] = {}
+    for text in predicates:
+        try:
+            verdict.update(judge([text]))
+        except ParseException:
+            verdict[text] = "parse_error"
+        except AnalysisException as err:
+            verdict[text] = _reason(err)
     return verdict
 
 
@@ -281,6 +267,79 @@ def admitted(policies: list[Policy]) -> Column:
     ]))
 
 
+# Distinct values of the columns a group of policies names, evaluated once and
+# broadcast back to the rows; beyond this many the policies run on every row.
+MAX_DIMENSION_ROWS = 200_000
+
+
+def referenced_columns(predicate: str, columns: list[str]) -> frozenset[str]:
+    """Columns a predicate may read: each column whose name occurs in the text as a word.
+
+    A name inside a string literal also counts, so the set can only be too
+    large, never too small, which keeps evaluation on distinct values exact.
+    """
+    found = set()
+    for c in columns:
+        if re.search(rf"(?<![A-Za-z0-9_]){re.escape(c)}(?![A-Za-z0-9_])", predicate, re.IGNORECASE):
+            found.add(c)
+    return frozenset(found)
+
+
+def with_admitted(rows: DataFrame, policies: list[Policy]) -> DataFrame:
+    """``rows`` plus ``_admitted``: the ids of the policies whose predicate is TRUE on each row.
+
+    A predicate's value depends only on the columns it names, so policies
+    are grouped by those columns and evaluated once per distinct value
+    combination. One pass estimates how many combinations each column group
+    has; one grouping-sets aggregation then computes every small group's
+    distinct combinations together, and each is joined back to the rows as
+    a broadcast. Groups beyond ``MAX_DIMENSION_ROWS`` combinations (say, a
+    policy on the sale id) are evaluated on every row instead. Per row this
+    costs a hash lookup per column group rather than an evaluation per policy.
+    """
+    if not policies:
+        return rows.withColumn("_admitted", admitted(policies))
+    groups: dict[frozenset[str], list[Policy]] = {}
+    for p in policies:
+        groups.setdefault(referenced_columns(p.filter_predicate, rows.columns), []).append(p)
+    per_row = list(groups.pop(frozenset(), []))
+    sets = sorted(groups, key=sorted)
+    small: list[frozenset[str]] = []
+    if sets:
+        estimates = rows.agg(*[
+            F.approx_count_distinct(F.xxhash64(*sorted(cols)), 0.05).alias(f"_n{i}") for i, cols in enumerate(sets)
+        ]).first()
+        for i, cols in enumerate(sets):
+            if estimates[f"_n{i}"] <= MAX_DIMENSION_ROWS:
+                small.append(cols)
+            else:
+                per_row.extend(groups[cols])
+    parts = [admitted(per_row)] if per_row else []
+    out = rows
+    if small:
+        union = sorted(set().union(*small))
+        gid = {cols: sum(1 << (len(union) - 1 - j) for j, c in enumerate(union) if c not in cols) for cols in small}
+        dims = rows.groupingSets([[F.col(c) for c in sorted(cols)] for cols in small],
+                                 *[F.col(c) for c in union]).agg(F.grouping_id().alias("_gid"))
+        evaluated = None
+        for cols in small:
+            branch = F.when(F.col("_gid") == gid[cols], admitted(groups[cols]))
+            evaluated = branch if evaluated is None else evaluated.when(F.col("_gid") == gid[cols], admitted(groups[cols]))
+        dims = dims.withColumn("_adm", evaluated).cache()
+        for i, cols in enumerate(small):
+            names = sorted(cols)
+            dim = dims.where(F.col("_gid") == gid[cols]).select(
+                *[F.col(c).alias(f"_k{i}_{c}") for c in names], F.col("_adm").alias(f"_adm{i}"))
+            cond = None
+            for c in names:
+                eq = out[c].eqNullSafe(dim[f"_k{i}_{c}"])
+                cond = eq if cond is None else cond & eq
+            out = out.join(F.broadcast(dim), cond, "left").drop(*[f"_k{i}_{c}" for c in names])
+            parts.append(F.coalesce(F.col(f"_adm{i}"), F.array().cast("array<string>")))
+    admitted_col = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return out.withColumn("_admitted", admitted_col).drop(*[f"_adm{i}" for i in range(len(small))])
+
+
 def visibility_pairs(policies: list[Policy], in_force_on_table: DataFrame,
                      principals: DataFrame) -> DataFrame:
     """(policy_id, principal) pairs restricted to ``principals``, or all-rows markers."""

@@ -180,7 +180,7 @@ def policy_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Catalog(spark, source_dir)
     in_force, on_fact = c.fact_policies()
     fact = governed_fact(spark, source_dir)
-    groups = fact.groupBy(policies.admitted(in_force).alias("_admitted")).agg(
+    groups = policies.with_admitted(fact, in_force).groupBy("_admitted").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
     per_policy = groups.select(F.explode("_admitted").alias("policy_id"), "_n", "_s") \
         .groupBy("policy_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
@@ -205,7 +205,7 @@ def row_security_comparison(spark: SparkSession, source_dir: str,
     core = access.layer_readers(c.principals, c.grants, FACT_LAYER)
     pairs = policies.visibility_pairs(in_force, on_fact, core)
     fact = governed_fact(spark, source_dir)
-    groups = fact.groupBy(policies.admitted(in_force).alias("_admitted"), "region").agg(
+    groups = policies.with_admitted(fact, in_force).groupBy("_admitted", "region").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
     seen = policies.per_principal(groups, pairs, ["region"])
     report = seen.groupBy("principal", "region").agg(
@@ -225,8 +225,8 @@ def visible_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     askers = decided.where(F.col("outcome") == "allowed").select("principal").distinct()
     pairs = policies.visibility_pairs(in_force, on_fact, askers)
     fact = governed_fact(spark, source_dir).withColumn("mes", F.trunc("fecha", "month"))
-    finest = fact.groupBy(policies.admitted(in_force).alias("_admitted"), "mes", "region", "categoria",
-                          "vendedor").agg(F.count(F.lit(1)).alias("_n"))
+    finest = policies.with_admitted(fact, in_force).groupBy(
+        "_admitted", "mes", "region", "categoria", "vendedor").agg(F.count(F.lit(1)).alias("_n"))
 
     def distinct_keys(keys: list[str], obj: str) -> DataFrame:
         coarse = finest.groupBy("_admitted", *keys).agg(F.sum("_n").alias("_n"))
@@ -266,7 +266,7 @@ def staging_exposure_report(spark: SparkSession, source_dir: str) -> DataFrame:
             [], "principal string, filas_staging bigint, filas_fact_visibles bigint, expuestas bigint")
     pairs = policies.visibility_pairs(in_force, on_fact, staging_readers)
     fact = governed_fact(spark, source_dir)
-    groups = fact.groupBy(policies.admitted(in_force).alias("_admitted")).agg(F.count(F.lit(1)).alias("_n"))
+    groups = policies.with_admitted(fact, in_force).groupBy("_admitted").agg(F.count(F.lit(1)).alias("_n"))
     visible = policies.per_principal(groups, pairs, []).groupBy("principal").agg(F.sum("_n").alias("_v"))
     # One-row total, joined on a constant key so the plan stays an equi-join.
     total = groups.agg(F.sum("_n").cast("bigint").alias("filas_staging")).withColumn("_k", F.lit(1))

@@ -240,3 +240,22 @@ def test_listing_and_effective(spark, sf_mid):
     eff = governance.effective_policies(spark, sf_mid).collect()
     for r in eff:
         assert r.policy_ids == sorted(set(r.policy_ids))
+
+
+@pytest.mark.parametrize("limit", [200_000, 1])
+def test_grouped_evaluation_equals_per_row(spark, data_root, monkeypatch, limit):
+    monkeypatch.setattr(policies, "MAX_DIMENSION_ROWS", limit)
+    fact = governance.governed_fact(spark, f"{data_root}/odd")
+    pols = [
+        policies.Policy("a", "region = 'Costa Verde'"),
+        policies.Policy("b", "region IN ('Altavista', 'Río Claro') AND categoria = 'Juegos'"),
+        policies.Policy("c", "fecha >= DATE '2024-06-01'"),
+        policies.Policy("d", "TRUE"),
+        policies.Policy("e", "FALSE"),
+        policies.Policy("f", "region IS NULL OR cantidad > 30"),
+        policies.Policy("g", "vendedor = 'nobody'"),
+    ]
+    keyed = fact.withColumn("_row", F.monotonically_increasing_id())
+    grouped = policies.with_admitted(keyed, pols).select("_row", F.sort_array("_admitted").alias("x"))
+    direct = keyed.select("_row", F.sort_array(policies.admitted(pols)).alias("x"))
+    assert spark_rows(grouped) == spark_rows(direct)
