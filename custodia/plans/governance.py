@@ -301,3 +301,63 @@ def governed_top_groups(spark: SparkSession, source_dir: str, principal: str = "
 def grant_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spans over which each principal held read or write access to each layer."""
     return access.grant_history(read_table(spark, source_dir, ACCESS_GRANTS))
+
+
+def policy_impact(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per core reader: fact rows and value visible under the policies of ``as_of`` and under today's.
+
+    Also counts the rows each reader gained and lost between the two, to
+    review a policy change before or after it takes effect. Both policy
+    versions are evaluated in one pass over the fact rows; groups of rows
+    with the same admitting policies are then matched to each reader.
+    """
+    c = Catalog(spark, source_dir)
+    instant = F.lit(as_of).cast("timestamp")
+    before = policies.on_table(
+        policies.policies_in_force(c.definitions.where(F.col("defined_at") <= instant), c.objects),
+        FACT_LAYER, FACT_NAME)
+    now = c.fact_policies()[1]
+    readers = access.layer_readers(c.principals, c.grants, FACT_LAYER)
+
+    def version(tag: str, on_fact: DataFrame):
+        loaded = policies.load_policies(on_fact)
+        tagged = [policies.Policy(f"{tag}:{p.policy_id}", p.filter_predicate, p.grantees) for p in loaded]
+        if not loaded:
+            pairs = readers.select(F.lit(f"{tag}:{policies.ALL_ROWS}").alias("policy_id"), "principal")
+            return [policies.Policy(f"{tag}:{policies.ALL_ROWS}", "TRUE")], pairs
+        pairs = policies.grantee_pairs(on_fact).select(
+            F.concat(F.lit(f"{tag}:"), F.col("policy_id")).alias("policy_id"), "principal") \
+            .join(readers, "principal")
+        return tagged, pairs
+
+    old_policies, old_pairs = version("antes", before)
+    new_policies, new_pairs = version("ahora", now)
+    fact = governed_fact(spark, source_dir)
+    groups = policies.with_admitted(fact, old_policies + new_policies).groupBy("_admitted").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s")
+    ).withColumn("_g", F.array_join("_admitted", "\u0001"))
+
+    def seen(pairs: DataFrame, flag: str) -> DataFrame:
+        exploded = groups.select("_g", F.explode("_admitted").alias("policy_id"))
+        return exploded.join(pairs, "policy_id").select("_g", "principal").distinct().withColumn(flag, F.lit(True))
+
+    matched = seen(old_pairs, "_old").join(seen(new_pairs, "_new"), ["_g", "principal"], "full") \
+        .join(groups.select("_g", "_n", "_s"), "_g")
+    old, new = F.coalesce(F.col("_old"), F.lit(False)), F.coalesce(F.col("_new"), F.lit(False))
+    per_reader = matched.groupBy("principal").agg(
+        F.sum(F.when(old, F.col("_n"))).alias("filas_antes"),
+        F.sum(F.when(old, F.col("_s"))).cast("decimal(38,2)").alias("ventas_antes"),
+        F.sum(F.when(new, F.col("_n"))).alias("filas_ahora"),
+        F.sum(F.when(new, F.col("_s"))).cast("decimal(38,2)").alias("ventas_ahora"),
+        F.sum(F.when(new & ~old, F.col("_n"))).alias("filas_ganadas"),
+        F.sum(F.when(old & ~new, F.col("_n"))).alias("filas_perdidas"),
+    )
+    out = readers.join(per_reader, "principal", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "principal",
+        F.coalesce("filas_antes", zero).cast("bigint").alias("filas_antes"), "ventas_antes",
+        F.coalesce("filas_ahora", zero).cast("bigint").alias("filas_ahora"), "ventas_ahora",
+        F.coalesce("filas_ganadas", zero).cast("bigint").alias("filas_ganadas"),
+        F.coalesce("filas_perdidas", zero).cast("bigint").alias("filas_perdidas"),
+    )

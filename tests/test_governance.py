@@ -111,10 +111,10 @@ FROM c
 """
 
 
-@pytest.fixture(scope="module")
-def brute(spark, data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def brute(spark, data_root, request):
     """Brute-force visibility: DuckDB evaluates each principal's policies over every fact row."""
-    src = f"{data_root}/sf0.01"
+    src = f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute(FACT_VIEW.format(src=src))
     catalog = governance.Catalog(spark, src)
@@ -259,3 +259,29 @@ def test_grouped_evaluation_equals_per_row(spark, data_root, monkeypatch, limit)
     grouped = policies.with_admitted(keyed, pols).select("_row", F.sort_array("_admitted").alias("x"))
     direct = keyed.select("_row", F.sort_array(policies.admitted(pols)).alias("x"))
     assert spark_rows(grouped) == spark_rows(direct)
+
+
+def test_policy_impact_brute_force(spark, brute):
+    src, con, where, core = brute
+    catalog = governance.Catalog(spark, src)
+    as_of = governance.DEFAULT_AS_OF
+    before = policies.on_table(policies.policies_in_force(
+        catalog.definitions.where(F.col("defined_at") <= F.lit(as_of).cast("timestamp")), catalog.objects),
+        "dw_core", "fact_ventas").collect()
+
+    def where_before(p):
+        if not before:
+            return "TRUE"
+        mine = [f"({x.filter_predicate})" for x in before if p in (x.grantee_list or [])]
+        return " OR ".join(mine) if mine else "FALSE"
+
+    got = {r.principal: r for r in governance.policy_impact(spark, src).collect()}
+    assert set(got) == core
+    for p in sorted(core)[:12]:
+        old, new = where_before(p), where(p)
+        n_old, n_new, gained, lost = con.execute(
+            f"SELECT count(*) FILTER (WHERE {old}), count(*) FILTER (WHERE {new}), "
+            f"count(*) FILTER (WHERE ({new}) AND NOT coalesce({old}, FALSE)), "
+            f"count(*) FILTER (WHERE ({old}) AND NOT coalesce({new}, FALSE)) FROM fact").fetchone()
+        r = got[p]
+        assert (r.filas_antes, r.filas_ahora, r.filas_ganadas, r.filas_perdidas) == (n_old, n_new, gained, lost), p
