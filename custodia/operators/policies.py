@@ -14,9 +14,12 @@ holding the session or the files can read around it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -74,6 +77,20 @@ class Policy:
         return principal in self.grantees
 
 
+@contextmanager
+def _expected_analysis_errors() -> Iterator[None]:
+    """Rejected predicates are an expected outcome here; keep PySpark from logging each as an error."""
+    loggers = [PySparkLogger.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    saved = [lg.disabled for lg in loggers]
+    for lg in loggers:
+        lg.disabled = True
+    try:
+        yield
+    finally:
+        for lg, was in zip(loggers, saved):
+            lg.disabled = was
+
+
 def _check_predicates(spark: SparkSession, table: str, predicates: list[str]) -> dict[str, str | None]:
     """Reason each predicate is rejected for ``table`` (None when valid).
 
@@ -97,19 +114,20 @@ def _check_predicates(spark: SparkSession, table: str, predicates: list[str]) ->
             plan.schema
         return out
 
-    try:
-        return judge(list(predicates))
-    except AnalysisException:
-        pass
-    verdict: dict[str, str | None] = {}
-    for text in predicates:
+    with _expected_analysis_errors():
         try:
-            verdict.update(judge([text]))
-        except ParseException:
-            verdict[text] = "parse_error"
-        except AnalysisException as err:
-            verdict[text] = _reason(err)
-    return verdict
+            return judge(list(predicates))
+        except AnalysisException:
+            pass
+        verdict: dict[str, str | None] = {}
+        for text in predicates:
+            try:
+                verdict.update(judge([text]))
+            except ParseException:
+                verdict[text] = "parse_error"
+            except AnalysisException as err:
+                verdict[text] = _reason(err)
+        return verdict
 
 
 def _reason(err: AnalysisException) -> str:
