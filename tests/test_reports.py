@@ -40,10 +40,10 @@ def test_report_matches_sql(spark, sf_mid, name, job, tables):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name,job", [(c[0], c[1]) for c in CASES if c[2] == STAGE])
-def test_report_on_odd_rows(spark, data_root, name, job):
+@pytest.mark.parametrize("name,job,tables", CASES, ids=[c[0] for c in CASES])
+def test_report_on_odd_rows(spark, data_root, name, job, tables):
     odd = f"{data_root}/odd"
-    assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(reference_sql(name), odd, STAGE))
+    assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(reference_sql(name), odd, tables))
 
 
 def test_benchmark_asia_total(spark, sf_mid):
