@@ -253,6 +253,7 @@ def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> list[dt.date | None
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.catalog.refreshByPath(path)
+    wh.register_new_partitions(*FACT)
     return days
 
 

@@ -23,6 +23,7 @@ GOVERNANCE = "dw_governance"
 PARTITION_PROP = "custodia.partition_field"
 CLUSTER_PROP = "custodia.clustering_fields"
 VERSION_PROP = "custodia.version_path"
+VERSION_TABLE_PROP = "custodia.version_table"
 
 
 @dataclass(frozen=True)
@@ -90,24 +91,43 @@ class Warehouse:
 
     def point(self, layer: str, table: str, path: str, df_columns: list[str], types: dict[str, str],
               layout: Layout = Layout()) -> None:
-        """Point ``layer.table`` at a written version, restoring column order and types."""
-        select = []
-        for c in df_columns:
-            if c in layout.partition_by:
-                select.append(f"CAST({_quote(c)} AS {types[c]}) AS {_quote(c)}")
-            else:
-                select.append(_quote(c))
-        props = {VERSION_PROP: path}
+        """Point ``layer.table`` at a written version, restoring column order and types.
+
+        The version is registered as a catalog table over its folder, with its
+        day partitions recorded in the catalog, so reads take the schema and
+        the partition list from the catalog instead of inferring and listing
+        them each time; the stable name is a view over that table.
+        """
+        version = f"{table}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}"
+        data_cols = [c for c in df_columns if c not in layout.partition_by]
+        ddl = ", ".join(f"{_quote(c)} {types[c]}" for c in data_cols + list(layout.partition_by))
+        partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in layout.partition_by)})" \
+            if layout.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, version)} ({ddl}) USING parquet{partitioned} "
+            f"LOCATION {_literal(path)}"
+        )
+        if layout.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, version)} RECOVER PARTITIONS")
+        props = {VERSION_PROP: path, VERSION_TABLE_PROP: version}
         if layout.partition_by:
             props[PARTITION_PROP] = ",".join(layout.partition_by)
         if layout.cluster_by:
             props[CLUSTER_PROP] = ",".join(layout.cluster_by)
         tblprops = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
+        select = ", ".join(_quote(c) for c in df_columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ({tblprops}) AS "
-            f"SELECT {', '.join(select)} FROM parquet.{_quote(path)}"
+            f"SELECT {select} FROM {self.name(layer, version)}"
         )
 
+    def register_new_partitions(self, layer: str, table: str) -> None:
+        """Record partitions written in place into the current version and drop stale file listings."""
+        version = self.properties(layer, table).get(VERSION_TABLE_PROP)
+        if version:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, version)} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {self.name(layer, version)}")
+
     def publish(self, layer: str, table: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Write ``df`` as a new version of ``layer.table`` and switch readers to it."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")
