@@ -8,8 +8,11 @@ sequence in logarithmic time.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +24,58 @@ from custodia.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 BLOCK_PIECES = 50_000
 #: Distinct words whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
-    """Encode whole texts with a tokenizer whose tokens never span white space.
+class WordEncoder:
+    """Encodes texts with a tokenizer whose tokens never span white space.
 
-    The ids of a text are then those of its words in order, and each distinct word is
-    encoded once.
+    The ids of a text are then those of its words in order. Each distinct word is encoded once
+    and remembered; the end of a text counts as one more word.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, list[int]] = {}
-
-    def encode(text: str) -> list[int]:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))))
-        ids: list[int] = []
-        for word in words:
-            ids += known[word]
-        return ids
-
-    return encode
+    END = "\n"  # texts are split at line feeds, so no word is one
+
+    def __init__(self, tokenizer_json: str, end_id: int):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = {self.END: 0}
+        self.ids, self.ends = array("i", [self.end_id]), array("q", [1])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text, followed by the end id."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        for words in split:
+            words.append(self.END)
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.forget()
+        self._learn([w for w in set(itertools.chain.from_iterable(split)) if w not in self.numbers])
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        numbers = np.fromiter(map(self.numbers.__getitem__, itertools.chain.from_iterable(split)), np.int64, counts.sum())
+        ids, ends = np.array(self.ids), np.array(self.ends)
+        lengths = np.diff(ends, prepend=0)[numbers]
+        upto = np.cumsum(lengths)
+        found = ids[np.repeat(ends[numbers] - upto, lengths) + np.arange(lengths.sum())]
+        return np.split(found, upto[np.cumsum(counts) - 1][:-1])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and share out its tokens by their offsets."""
+        if not words:
+            return
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
+        behind = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        self.ends.extend((len(self.ids) + np.searchsorted(starts, behind)).tolist())
+        self.ids.extend(encoded.ids)
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+
+
+#: One per Python worker, so that tasks after the first find the words known.
+_encoder = functools.lru_cache(maxsize=1)(WordEncoder)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = 0,
@@ -65,15 +92,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
     schema = pa.schema(fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value, end_id)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(at, 256), []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array(encode(text or "") + [end_id], "<u4")
+            for at in range(0, batch.num_rows, 512):
+                part, rows = batch.slice(at, 512), []
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
                     for piece, start in enumerate(range(0, len(ids), length)):
                         own = ids[start : start + length]
-                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32)))
+                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.astype("<u4").tobytes()), own))
                 columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), t) for c, (_, t) in zip(columns, fields)], schema=schema)
