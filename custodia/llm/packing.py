@@ -74,8 +74,10 @@ class WordEncoder:
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
 
 
-#: One per Python worker, so that tasks after the first find the words known.
-_encoder = functools.lru_cache(maxsize=1)(WordEncoder)
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """One encoder per Python worker, so that tasks after the first find the words known."""
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = 0,
