@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 READ_ROLES = ["READER", "WRITER"]
 ROLE_RANK = {"READER": 1, "WRITER": 2}
-# Layers are a small, fixed catalog; more than this many is a configuration error.
-MAX_LAYERS = 10_000
 
 
 def merge_grants(current: DataFrame | None, log: DataFrame) -> DataFrame:
@@ -60,26 +58,13 @@ def layer_readers(principals: DataFrame, grants: DataFrame, layer: str) -> DataF
     return readers(principals, grants).where(F.col("layer") == layer).select("principal")
 
 
-def warehouse_layers(objects: DataFrame) -> list[str]:
-    """Distinct layer names of the object catalog, sorted, size-checked."""
-    rows = objects.select("layer").distinct().limit(MAX_LAYERS + 1).collect()
-    if len(rows) > MAX_LAYERS:
-        raise ValueError(f"more than {MAX_LAYERS} layers in the object catalog")
-    return sorted(r.layer for r in rows if r.layer is not None)
-
-
 def access_matrix(principals: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Every principal against every catalog layer: 'write', 'read' or 'none'.
 
-    The layer list is a small catalog, so each principal row is expanded by
-    a literal array instead of joining the two tables without a key.
+    The result is the full product of principals and layers, so it is built as one.
     """
-    layers = warehouse_layers(objects)
-    if not layers:
-        return principals.sparkSession.createDataFrame([], "principal string, layer string, access string")
-    expanded = principals.select(
-        "principal", "can_query", F.explode(F.array(*[F.lit(x) for x in layers])).alias("layer")
-    )
+    layers = objects.where(F.col("layer").isNotNull()).select("layer").distinct()
+    expanded = principals.select("principal", "can_query").crossJoin(layers)
     joined = expanded.join(layer_access(grants), ["principal", "layer"], "left")
     access = (
         F.when(F.col("can_query") != F.lit(True), "none")

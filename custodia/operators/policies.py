@@ -58,9 +58,6 @@ STAGING_SCHEMA = StructType(_SALE_FIELDS + [
 # Columns each warehouse table exposes to policy predicates.
 TABLE_SCHEMAS = {"fact_ventas": FACT_SCHEMA, "stg_ventas": STAGING_SCHEMA}
 FACT_TABLE = ("dw_core", "fact_ventas")
-# Policies in force on one table are compiled into one projection; a policy
-# catalog beyond this size is refused rather than silently truncated.
-MAX_POLICIES_PER_TABLE = 5_000
 ALL_ROWS = "\u0000all"
 
 # Rejection reasons, in the order they are checked.
@@ -95,39 +92,43 @@ def _check_predicates(spark: SparkSession, table: str, predicates: list[str]) ->
     """Reason each predicate is rejected for ``table`` (None when valid).
 
     Spark's own parser and analyzer judge the text. All predicates are first
-    resolved together against an empty relation with the table's columns, so
-    an all-valid catalog costs one analysis; when that fails, each predicate
-    is analysed on its own.
+    resolved together against an empty relation with the table's columns; a
+    batch that fails is halved, so the cost follows the number of bad ones.
     """
     schema = TABLE_SCHEMAS.get(table, StructType([]))
     empty = spark.createDataFrame([], schema)
 
     def judge(batch: list[str]) -> dict[str, str | None]:
-        fields = empty.select(*[F.expr(t).alias(f"p{i}") for i, t in enumerate(batch)]).schema.fields
+        # In parentheses nothing may follow the expression, such as an alias.
+        empty.select(*[predicate(f"({t})") for t in batch]).schema
+        fields = empty.select(*[predicate(t).alias(f"p{i}") for i, t in enumerate(batch)]).schema.fields
         out = {t: (None if isinstance(f.dataType, BooleanType) else "not_boolean") for t, f in zip(batch, fields)}
         boolean = [t for t in batch if out[t] is None]
         if boolean:
-            # A row filter must be a per-row expression: aggregates and windows are refused here.
-            plan = empty
-            for t in boolean:
-                plan = plan.where(F.expr(t))
-            plan.schema
+            # A row filter must depend on its row alone. Join conditions refuse aggregates,
+            # windows and anything that changes from call to call.
+            other = spark.range(0).select(F.lit(1).alias("_other"))
+            condition = predicate(boolean[0])
+            for t in boolean[1:]:
+                condition = condition & predicate(t)
+            empty.join(other, condition).schema
+        for t in boolean:
+            if re.search(r"\bselect\b", re.sub(r"'(?:[^']|'')*'", "", t), re.IGNORECASE):
+                out[t] = "not_boolean"
         return out
 
-    with _expected_analysis_errors():
+    def narrow(batch: list[str]) -> dict[str, str | None]:
+        """Halve a batch that fails until each bad predicate stands alone."""
         try:
-            return judge(list(predicates))
-        except AnalysisException:
-            pass
-        verdict: dict[str, str | None] = {}
-        for text in predicates:
-            try:
-                verdict.update(judge([text]))
-            except ParseException:
-                verdict[text] = "parse_error"
-            except AnalysisException as err:
-                verdict[text] = _reason(err)
-        return verdict
+            return judge(batch)
+        except AnalysisException as err:
+            if len(batch) == 1:
+                return {batch[0]: _reason(err)}
+        half = len(batch) // 2
+        return narrow(batch[:half]) | narrow(batch[half:])
+
+    with _expected_analysis_errors():
+        return narrow(list(predicates)) if predicates else {}
 
 
 def _reason(err: AnalysisException) -> str:
@@ -242,26 +243,24 @@ def grantee_pairs(in_force_on_table: DataFrame) -> DataFrame:
 
 
 def load_policies(in_force_on_table: DataFrame) -> list[Policy]:
-    """The few policies in force on one table, brought to the driver to build a filter."""
-    rows = in_force_on_table.select("policy_id", "filter_predicate", "grantee_list") \
-        .limit(MAX_POLICIES_PER_TABLE + 1).collect()
-    if len(rows) > MAX_POLICIES_PER_TABLE:
-        raise ValueError(f"more than {MAX_POLICIES_PER_TABLE} policies in force on one table")
+    """Policies in force on one table, brought to the driver to build row filters."""
+    rows = in_force_on_table.select("policy_id", "filter_predicate", "grantee_list").collect()
     return sorted((Policy(r.policy_id, r.filter_predicate, tuple(g for g in (r.grantee_list or []) if g is not None))
                    for r in rows), key=lambda p: p.policy_id)
 
 
-def principal_filter(policies: list[Policy], granted: set[str]) -> Column:
-    """Row filter for a principal: the OR of the policies that list it.
+def predicate(text: str) -> Column:
+    """A policy's predicate, read as standard SQL: double quotes enclose a column name."""
+    return F.expr(re.sub(r"""('(?:[^']|'')*')|"((?:[^"]|"")*)\"""",
+                         lambda m: m[1] or "`" + m[2].replace('""', '"').replace("`", "``") + "`", text))
+
 
-    ``granted`` holds the ids of policies whose grantee list contains the
-    principal. No policy on the table shows all rows; policies none of
-    which lists the principal show none. Each predicate is its own ``expr``
-    so texts are never spliced together.
+def principal_filter(policies: list[Policy]) -> Column:
+    """Row filter for a principal: the OR of the ``policies`` that list it; without any, no row.
+
+    Each predicate is an expression of its own, so texts are never spliced together.
     """
-    if not policies:
-        return F.lit(True)
-    mine = [F.expr(p.filter_predicate) for p in policies if p.policy_id in granted]
+    mine = [predicate(p.filter_predicate) for p in policies]
     if not mine:
         return F.lit(False)
     out = mine[0]
@@ -280,14 +279,12 @@ def admitted(policies: list[Policy]) -> Column:
     """
     if not policies:
         return F.array(F.lit(ALL_ROWS))
-    return F.array_compact(F.array(*[
-        F.when(F.expr(p.filter_predicate), F.lit(p.policy_id)) for p in policies
-    ]))
-
-
-# Distinct values of the columns a group of policies names, evaluated once and
-# broadcast back to the rows; beyond this many the policies run on every row.
-MAX_DIMENSION_ROWS = 200_000
+    named: dict[str, list[str]] = {}
+    for p in policies:
+        named.setdefault(p.filter_predicate, []).append(p.policy_id)
+    return F.flatten(F.array_compact(F.array(*[
+        F.when(predicate(text), F.array(*[F.lit(i) for i in ids])) for text, ids in named.items()
+    ])))
 
 
 def referenced_columns(predicate: str, columns: list[str]) -> frozenset[str]:
@@ -303,59 +300,18 @@ def referenced_columns(predicate: str, columns: list[str]) -> frozenset[str]:
     return frozenset(found)
 
 
-def with_admitted(rows: DataFrame, policies: list[Policy]) -> DataFrame:
-    """``rows`` plus ``_admitted``: the ids of the policies whose predicate is TRUE on each row.
+def admitted_totals(rows: DataFrame, policies: list[Policy], keys: list[str]) -> DataFrame:
+    """Row count ``_n`` and value ``_s`` per combination of ``keys`` and admitting policies.
 
-    A predicate's value depends only on the columns it names, so policies
-    are grouped by those columns and evaluated once per distinct value
-    combination. One pass estimates how many combinations each column group
-    has; one grouping-sets aggregation then computes every small group's
-    distinct combinations together, and each is joined back to the rows as
-    a broadcast. Groups beyond ``MAX_DIMENSION_ROWS`` combinations (say, a
-    policy on the sale id) are evaluated on every row instead. Per row this
-    costs a hash lookup per column group rather than an evaluation per policy.
+    A predicate's value depends only on the columns it names. Rows are therefore
+    aggregated once by the keys and all columns that any policy names, and the
+    predicates are evaluated on the groups. ``_admitted`` lists the ids of the
+    policies whose predicate is TRUE.
     """
-    if not policies:
-        return rows.withColumn("_admitted", admitted(policies))
-    groups: dict[frozenset[str], list[Policy]] = {}
-    for p in policies:
-        groups.setdefault(referenced_columns(p.filter_predicate, rows.columns), []).append(p)
-    per_row = list(groups.pop(frozenset(), []))
-    sets = sorted(groups, key=sorted)
-    small: list[frozenset[str]] = []
-    if sets:
-        estimates = rows.agg(*[
-            F.approx_count_distinct(F.xxhash64(*sorted(cols)), 0.05).alias(f"_n{i}") for i, cols in enumerate(sets)
-        ]).first()
-        for i, cols in enumerate(sets):
-            if estimates[f"_n{i}"] <= MAX_DIMENSION_ROWS:
-                small.append(cols)
-            else:
-                per_row.extend(groups[cols])
-    parts = [admitted(per_row)] if per_row else []
-    out = rows
-    if small:
-        union = sorted(set().union(*small))
-        gid = {cols: sum(1 << (len(union) - 1 - j) for j, c in enumerate(union) if c not in cols) for cols in small}
-        dims = rows.groupingSets([[F.col(c) for c in sorted(cols)] for cols in small],
-                                 *[F.col(c) for c in union]).agg(F.grouping_id().alias("_gid"))
-        evaluated = None
-        for cols in small:
-            branch = F.when(F.col("_gid") == gid[cols], admitted(groups[cols]))
-            evaluated = branch if evaluated is None else evaluated.when(F.col("_gid") == gid[cols], admitted(groups[cols]))
-        dims = dims.withColumn("_adm", evaluated).cache()
-        for i, cols in enumerate(small):
-            names = sorted(cols)
-            dim = dims.where(F.col("_gid") == gid[cols]).select(
-                *[F.col(c).alias(f"_k{i}_{c}") for c in names], F.col("_adm").alias(f"_adm{i}"))
-            cond = None
-            for c in names:
-                eq = out[c].eqNullSafe(dim[f"_k{i}_{c}"])
-                cond = eq if cond is None else cond & eq
-            out = out.join(F.broadcast(dim), cond, "left").drop(*[f"_k{i}_{c}" for c in names])
-            parts.append(F.coalesce(F.col(f"_adm{i}"), F.array().cast("array<string>")))
-    admitted_col = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return out.withColumn("_admitted", admitted_col).drop(*[f"_adm{i}" for i in range(len(small))])
+    named = set().union(*[referenced_columns(p.filter_predicate, rows.columns) for p in policies])
+    finest = rows.groupBy(*sorted(named | set(keys))).agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
+    return finest.select(admitted(policies).alias("_admitted"), *keys, "_n", "_s").groupBy("_admitted", *keys).agg(
+        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
 
 
 def visibility_pairs(policies: list[Policy], in_force_on_table: DataFrame,
@@ -366,6 +322,18 @@ def visibility_pairs(policies: list[Policy], in_force_on_table: DataFrame,
     return grantee_pairs(in_force_on_table).join(principals.select("principal").distinct(), "principal")
 
 
+def shared_views(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Principals with the same policies see the same rows, so each set of policies counts once.
+
+    Returns (policy_id, principal) with one number per set in place of the principals, and
+    (principal, view) with each principal's number.
+    """
+    sets = pairs.groupBy("principal").agg(F.sort_array(F.collect_set("policy_id")).alias("_set"))
+    sets = sets.withColumn("view", F.sha2(F.to_json("_set"), 256))
+    views = sets.select("view", "_set").distinct()
+    return views.select(F.explode("_set").alias("policy_id"), F.col("view").alias("principal")), sets.select("principal", "view")
+
+
 def per_principal(groups: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Expand grouped rows to the principals who see them.
 

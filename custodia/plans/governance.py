@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from custodia.errors import AccessDeniedError
 from custodia.operators import access, policies, sales
 from custodia.plans.warehouse import GOVERNANCE, Warehouse
+from custodia.session import stored
 from custodia.sources.tables import (
     ACCESS_GRANTS,
     ACCESS_REQUESTS,
@@ -66,16 +67,29 @@ class Catalog:
 
 
 def governed_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows as row policies see them, with every fact column a predicate may name."""
-    return sales.fact_rows(read_table(spark, source_dir, STAGED_SALES), with_processed_at=True)
+    """Fact rows as row policies see them, with every fact column a predicate may name.
+
+    ``_procesado_at`` is one literal instant, the same wherever the plan evaluates it.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    return sales.fact_rows(read_table(spark, source_dir, STAGED_SALES), now, with_processed_at=True)
+
+
+def visible_rows(catalog: Catalog, fact: DataFrame, principal: str) -> DataFrame:
+    """Rows of ``fact`` visible to ``principal`` under the policies in force (no grant check).
+
+    Only the predicates of policies that list the principal reach the driver.
+    """
+    on_fact = policies.on_table(catalog.in_force(), FACT_LAYER, FACT_NAME)
+    mine = policies.load_policies(on_fact.where(F.array_contains("grantee_list", principal)))
+    if not mine and on_fact.isEmpty():
+        return fact
+    return fact.where(policies.principal_filter(mine))
 
 
 def visible_fact(catalog: Catalog, principal: str) -> DataFrame:
-    """Fact rows visible to ``principal`` under the policies in force (no grant check)."""
-    in_force, _ = catalog.fact_policies()
-    granted = {p.policy_id for p in in_force if p.lists(principal)}
-    fact = governed_fact(catalog.spark, catalog.source_dir)
-    return fact.where(policies.principal_filter(in_force, granted))
+    """Fact rows of the staged sales visible to ``principal``."""
+    return visible_rows(catalog, governed_fact(catalog.spark, catalog.source_dir), principal)
 
 
 # --- grants and access -------------------------------------------------------
@@ -180,8 +194,7 @@ def policy_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Catalog(spark, source_dir)
     in_force, on_fact = c.fact_policies()
     fact = governed_fact(spark, source_dir)
-    groups = policies.with_admitted(fact, in_force).groupBy("_admitted").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
+    groups = policies.admitted_totals(fact, in_force, [])
     per_policy = groups.select(F.explode("_admitted").alias("policy_id"), "_n", "_s") \
         .groupBy("policy_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
     return on_fact.select("policy_id").join(per_policy, "policy_id", "left").select(
@@ -205,8 +218,7 @@ def row_security_comparison(spark: SparkSession, source_dir: str,
     core = access.layer_readers(c.principals, c.grants, FACT_LAYER)
     pairs = policies.visibility_pairs(in_force, on_fact, core)
     fact = governed_fact(spark, source_dir)
-    groups = policies.with_admitted(fact, in_force).groupBy("_admitted", "region").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
+    groups = policies.admitted_totals(fact, in_force, ["region"])
     seen = policies.per_principal(groups, pairs, ["region"])
     report = seen.groupBy("principal", "region").agg(
         F.sum("_n").cast("bigint").alias("filas"), F.sum("_s").cast("decimal(38,2)").alias("ventas"))
@@ -216,17 +228,16 @@ def row_security_comparison(spark: SparkSession, source_dir: str,
 def visible_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per read probe, the row count the principal would get from counting the object.
 
-    One aggregation at the finest grain any view needs feeds every count;
-    Spark reuses its shuffle for all of them.
+    One aggregation at the finest grain any view needs is stored and feeds every
+    count. Readers with the same policies share their counts.
     """
     c = Catalog(spark, source_dir)
     decided = access.decide_requests(c.requests(), c.principals, c.grants, c.objects)
     in_force, on_fact = c.fact_policies()
     askers = decided.where(F.col("outcome") == "allowed").select("principal").distinct()
-    pairs = policies.visibility_pairs(in_force, on_fact, askers)
+    pairs, views = policies.shared_views(policies.visibility_pairs(in_force, on_fact, askers))
     fact = governed_fact(spark, source_dir).withColumn("mes", F.trunc("fecha", "month"))
-    finest = policies.with_admitted(fact, in_force).groupBy(
-        "_admitted", "mes", "region", "categoria", "vendedor").agg(F.count(F.lit(1)).alias("_n"))
+    finest = stored(policies.admitted_totals(fact, in_force, ["mes", "region", "categoria", "vendedor"]), "visible")
 
     def distinct_keys(keys: list[str], obj: str) -> DataFrame:
         coarse = finest.groupBy("_admitted", *keys).agg(F.sum("_n").alias("_n"))
@@ -242,6 +253,7 @@ def visible_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(distinct_keys(["region"], "v_ventas_region"))
         .unionByName(distinct_keys(["mes", "region"], "v_ventas_mes"))
     )
+    metrics = metrics.withColumnRenamed("principal", "view").join(views, "view").drop("view")
     staged_total = finest.agg(F.sum("_n").cast("bigint").alias("_staged")).withColumn(
         "object", F.lit("stg_ventas"))
     out = (
@@ -250,7 +262,7 @@ def visible_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     filas = (
         F.when(F.col("outcome") != "allowed", F.lit(None).cast("bigint"))
-        .when(F.col("object") == "stg_ventas", F.col("_staged"))
+        .when(F.col("object") == "stg_ventas", F.coalesce("_staged", F.lit(0)))
         .otherwise(F.coalesce(F.col("filas"), F.lit(0)).cast("bigint"))
     )
     return out.select("request_id", "outcome", filas.alias("filas"))
@@ -266,11 +278,10 @@ def staging_exposure_report(spark: SparkSession, source_dir: str) -> DataFrame:
             [], "principal string, filas_staging bigint, filas_fact_visibles bigint, expuestas bigint")
     pairs = policies.visibility_pairs(in_force, on_fact, staging_readers)
     fact = governed_fact(spark, source_dir)
-    groups = policies.with_admitted(fact, in_force).groupBy("_admitted").agg(F.count(F.lit(1)).alias("_n"))
+    groups = policies.admitted_totals(fact, in_force, [])
     visible = policies.per_principal(groups, pairs, []).groupBy("principal").agg(F.sum("_n").alias("_v"))
-    # One-row total, joined on a constant key so the plan stays an equi-join.
-    total = groups.agg(F.sum("_n").cast("bigint").alias("filas_staging")).withColumn("_k", F.lit(1))
-    out = staging_readers.withColumn("_k", F.lit(1)).join(visible, "principal", "left").join(total, "_k", "left")
+    total = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("filas_staging"))
+    out = staging_readers.join(visible, "principal", "left").crossJoin(F.broadcast(total))  # one row
     seen = F.coalesce(F.col("_v"), F.lit(0)).cast("bigint")
     return out.select("principal", "filas_staging", seen.alias("filas_fact_visibles"),
                       (F.col("filas_staging") - seen).alias("expuestas"))
@@ -285,6 +296,20 @@ def rls_filtered_scan(spark: SparkSession, source_dir: str, principal: str = "an
     return visible_fact(c, principal).select(*sales.FACT_COLUMNS)
 
 
+def read_published(wh: Warehouse, source_dir: str, principal: str, layer: str, name: str) -> DataFrame:
+    """A published warehouse table or view as ``principal`` may read it.
+
+    The fact table shows the rows that the principal's policies admit; the serving summary is
+    computed over those rows. Other tables need the layer's grant only.
+    """
+    c = Catalog(wh.spark, source_dir)
+    c.require(principal, layer, name)
+    if (layer, name) == SERVING_VIEW:
+        return sales.sales_summary(visible_rows(c, wh.table(FACT_LAYER, FACT_NAME), principal))
+    table = wh.table(layer, name)
+    return visible_rows(c, table, principal) if (layer, name) == (FACT_LAYER, FACT_NAME) else table
+
+
 def rls_serving_view(spark: SparkSession, source_dir: str, principal: str = "analyst-hq") -> DataFrame:
     """The serving summary over only the fact rows ``principal``'s policies admit."""
     c = Catalog(spark, source_dir)
@@ -333,9 +358,7 @@ def policy_impact(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEF
     old_policies, old_pairs = version("antes", before)
     new_policies, new_pairs = version("ahora", now)
     fact = governed_fact(spark, source_dir)
-    groups = policies.with_admitted(fact, old_policies + new_policies).groupBy("_admitted").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s")
-    ).withColumn("_g", F.array_join("_admitted", "\u0001"))
+    groups = policies.admitted_totals(fact, old_policies + new_policies, []).withColumn("_g", F.array_join("_admitted", "\u0001"))
 
     def seen(pairs: DataFrame, flag: str) -> DataFrame:
         exploded = groups.select("_g", F.explode("_admitted").alias("policy_id"))

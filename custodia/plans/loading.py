@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from custodia.functions.money import exact_mean_sql
 from custodia.operators import staging
 from custodia.operators.sales import FACT_COLUMNS, SALE_COLUMNS, SUMMARY_KEYS, fact_rows
-from custodia.plans.warehouse import Layout, Warehouse
+from custodia.plans.warehouse import GOVERNANCE, Layout, Warehouse
+from custodia.session import stored
 from custodia.sources import csv_uploads
 from custodia.sources.tables import CSV_LINES, STAGED_SALES, read_table
 
@@ -26,6 +27,7 @@ DAY_PARTITIONED = Layout(partition_by=("fecha",))
 STAGING = ("dw_staging", "stg_ventas")
 FACT = ("dw_core", "fact_ventas")
 SUMMARY_VIEW = ("dw_serving", "v_resumen_ventas")
+REFRESH_REPORT = (GOVERNANCE, "refresh_report")
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
 
@@ -44,13 +46,13 @@ def _now() -> dt.datetime:
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed staging rows of every accepted upload, with ``_file_id`` and ``_linea``."""
-    return csv_uploads.accepted_rows(read_table(spark, source_dir, CSV_LINES))
+    return csv_uploads.accepted_rows(csv_uploads.judge_lines(read_table(spark, source_dir, CSV_LINES)))
 
 
 def csv_quarantine(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the quarantine of unloadable lines and uploads, and return it."""
     wh = _warehouse(spark, warehouse)
-    rejected = csv_uploads.quarantine(read_table(spark, source_dir, CSV_LINES))
+    rejected = csv_uploads.quarantine(stored(csv_uploads.judge_lines(read_table(spark, source_dir, CSV_LINES)), "csv"))
     return wh.publish("dw_staging", "csv_quarantine", rejected)
 
 
@@ -71,8 +73,12 @@ def csv_infer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_staging(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace ``dw_staging.stg_ventas`` with the latest accepted upload of each file name."""
-    rows = csv_uploads.accepted_rows(lines, csv_uploads.latest_accepted_uploads(lines))
+    """Replace ``dw_staging.stg_ventas`` with the latest accepted upload of each file name.
+
+    The lines are parsed once and stored; verdicts, latest uploads and rows come from that.
+    """
+    judged = stored(csv_uploads.judge_lines(lines), "csv")
+    rows = csv_uploads.accepted_rows(judged, csv_uploads.latest_accepted_uploads(judged))
     return wh.publish(*STAGING, rows, DAY_CLUSTERED)
 
 
@@ -194,67 +200,52 @@ def refresh(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
     staged = load_staging(warehouse, lines)
     fact = publish_fact(warehouse, staged.select(*SALE_COLUMNS), stamp)
     publish_serving(warehouse)
-    return Refresh(fact=fact, report=table_report(warehouse, [STAGING, FACT]))
+    report = warehouse.publish(*REFRESH_REPORT, table_report(warehouse, [STAGING, FACT]))
+    return Refresh(fact=fact, report=report)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                       processed_at: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the whole warehouse from the CSV uploads and return the fact table."""
+    """Rebuild the whole warehouse from the CSV uploads and return the fact table.
+
+    Row counts, partition and cluster fields of the new tables are stored as ``refresh_report``.
+    """
     wh = warehouse or Warehouse.fresh(spark)
     return refresh(spark, read_table(spark, source_dir, CSV_LINES), wh, processed_at).fact
 
 
 # --- partition maintenance ----------------------------------------------------------
 
-# Sale days one batch may touch; a day per calendar day of history fits easily.
-MAX_TOUCHED_DAYS = 100_000
+def on_days_of(df: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``df`` on the days that ``batch`` touches; a null day matches null.
 
-
-def touched_days(batch: DataFrame) -> list[dt.date | None]:
-    """Distinct sale days of a batch (null included), size-checked, for static partition pruning."""
-    rows = batch.select("fecha").distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-    if len(rows) > MAX_TOUCHED_DAYS:
-        raise ValueError(f"a batch touching more than {MAX_TOUCHED_DAYS} days should rebuild the table")
-    return [r.fecha for r in rows]
-
-
-def on_days(df: DataFrame, days: list[dt.date | None]) -> DataFrame:
-    """Rows of ``df`` on the given days; a literal list, so Spark prunes the other partitions."""
-    dated = [d for d in days if d is not None]
-    cond = F.col("fecha").isin(dated) if dated else F.lit(False)
-    if None in days:
-        cond = cond | F.col("fecha").isNull()
-    return df.where(cond)
+    Spark prunes the other partitions of ``df`` once it knows the batch's days.
+    """
+    days = batch.select(F.col("fecha").alias("_dia")).distinct()
+    return df.join(days, F.col("fecha").eqNullSafe(F.col("_dia")), "left_semi")
 
 
-def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> list[dt.date | None]:
+def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> None:
     """Rewrite, in place, only the day partitions of the fact table that ``batch`` touches.
 
     The new content of a touched day is its current rows plus the batch's
     rows. It is first written to a staging folder, so the rewrite never reads
     the files it replaces, then moved in with dynamic partition overwrite;
-    other days' files are left as they are. Returns the touched days.
+    other days' files are left as they are.
     """
     spark = wh.spark
     path = wh.current_path(*FACT)
-    days = touched_days(batch)
-    kept = on_days(wh.table(*FACT), days)
+    kept = on_days_of(wh.table(*FACT), batch)
     incoming = fact_rows(batch, F.current_timestamp(), with_processed_at=True)
     stage_path = f"{wh.root}/_staging/{FACT[1]}-{int(_now().timestamp() * 1000)}"
     kept.unionByName(incoming).write.mode("errorifexists").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*[c for c in staged.columns if c != "fecha"], "fecha") \
-            .repartitionByRange("fecha", "region", "id_venta") \
-            .sortWithinPartitions(F.col("fecha").asc_nulls_first(), F.col("region").asc_nulls_first()) \
-            .write.mode("overwrite").partitionBy("fecha").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.select(*[c for c in staged.columns if c != "fecha"], "fecha") \
+        .repartitionByRange("fecha", "region", "id_venta") \
+        .sortWithinPartitions(F.col("fecha").asc_nulls_first(), F.col("region").asc_nulls_first()) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(path)
     spark.catalog.refreshByPath(path)
     wh.register_new_partitions(*FACT)
-    return days
 
 
 def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -267,8 +258,9 @@ def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff:
     staged = read_table(spark, source_dir, STAGED_SALES)
     instant = F.lit(cutoff).cast("timestamp")
     publish_fact(wh, staged.where(F.col("_cargado_at") < instant))
-    days = overwrite_partitions(wh, staged.where(F.col("_cargado_at") >= instant))
-    return on_days(wh.table(*FACT), days).groupBy("fecha").agg(F.count(F.lit(1)).alias("filas"))
+    late = staged.where(F.col("_cargado_at") >= instant)
+    overwrite_partitions(wh, late)
+    return on_days_of(wh.table(*FACT), late).groupBy("fecha").agg(F.count(F.lit(1)).alias("filas"))
 
 
 def partition_files(spark: SparkSession, path: str) -> DataFrame:

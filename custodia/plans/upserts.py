@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import staging
+from custodia.plans.warehouse import Layout, Warehouse
 from custodia.sources.tables import STAGED_SALES, read_table
 
+LATEST_SALES = ("dw_core", "fact_ventas_latest")
 
-def fact_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each sale id's latest version with its exact total."""
-    merged = staging.merge_latest(None, read_table(spark, source_dir, STAGED_SALES))
-    return staging.latest_fact(merged)
+
+def merge_into_latest(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the warehouse's latest-version table by ``id_venta`` and return it.
+
+    Merging a batch again, or batches in another order, gives the same table.
+    """
+    current = wh.table(*LATEST_SALES) if wh.exists(*LATEST_SALES) else None
+    return wh.publish(*LATEST_SALES, staging.merge_latest(current, batch), Layout())
+
+
+def fact_upsert_latest(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the staged sales; return each sale id's latest version with its exact total."""
+    wh = warehouse or Warehouse.fresh(spark)
+    return staging.latest_fact(merge_into_latest(wh, read_table(spark, source_dir, STAGED_SALES)))

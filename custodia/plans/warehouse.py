@@ -147,7 +147,14 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{table}")
+        """Whether this warehouse has published ``layer.table``.
+
+        The catalog's names are shared by the whole session, so a name may point at a
+        version that another warehouse wrote.
+        """
+        if not self.spark.catalog.tableExists(f"{layer}.{table}"):
+            return False
+        return (self.current_path(layer, table) or "").startswith(f"{self.root}/")
 
     def properties(self, layer: str, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()

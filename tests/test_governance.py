@@ -229,7 +229,9 @@ def test_serving_view_law(spark, sf_mid):
     scan = governance.rls_filtered_scan(spark, sf_mid, "analyst-hq")
     assert governed == spark_rows(sales.sales_summary(scan))
     top = governance.governed_top_groups(spark, sf_mid, "analyst-hq").collect()
-    assert len(top) == min(5, len(governed))
+    best = sorted((r.total_vendido for r in sales.sales_summary(scan).collect()
+                   if r.total_vendido is not None), reverse=True)[:5]
+    assert [r.total_vendido for r in top] == best
 
 
 def test_listing_and_effective(spark, sf_mid):
@@ -238,13 +240,14 @@ def test_listing_and_effective(spark, sf_mid):
     on_fact = upserted.where("layer = 'dw_core' AND table_name = 'fact_ventas'").collect()
     assert {(r.policy_id, r.aplica_a) for r in listing} == {(r.policy_id, ", ".join(r.grantee_list)) for r in on_fact}
     eff = governance.effective_policies(spark, sf_mid).collect()
-    for r in eff:
-        assert r.policy_ids == sorted(set(r.policy_ids))
+    expected = {}
+    for r in upserted.collect():
+        for who in set(r.grantee_list) - {None}:
+            expected.setdefault((who, r.layer, r.table_name), []).append(r.policy_id)
+    assert {(r.principal, r.layer, r.table_name): r.policy_ids for r in eff} == {k: sorted(v) for k, v in expected.items()}
 
 
-@pytest.mark.parametrize("limit", [200_000, 1])
-def test_grouped_evaluation_equals_per_row(spark, data_root, monkeypatch, limit):
-    monkeypatch.setattr(policies, "MAX_DIMENSION_ROWS", limit)
+def test_grouped_evaluation_equals_per_row(spark, data_root):
     fact = governance.governed_fact(spark, f"{data_root}/odd")
     pols = [
         policies.Policy("a", "region = 'Costa Verde'"),
@@ -253,12 +256,31 @@ def test_grouped_evaluation_equals_per_row(spark, data_root, monkeypatch, limit)
         policies.Policy("d", "TRUE"),
         policies.Policy("e", "FALSE"),
         policies.Policy("f", "region IS NULL OR cantidad > 30"),
-        policies.Policy("g", "vendedor = 'nobody'"),
+        policies.Policy("g", "id_venta > 100 AND \"region\" = 'Altavista'"),
+        policies.Policy("h", "_procesado_at > TIMESTAMP '2020-01-01 00:00:00'"),
     ]
-    keyed = fact.withColumn("_row", F.monotonically_increasing_id())
-    grouped = policies.with_admitted(keyed, pols).select("_row", F.sort_array("_admitted").alias("x"))
-    direct = keyed.select("_row", F.sort_array(policies.admitted(pols)).alias("x"))
-    assert spark_rows(grouped) == spark_rows(direct)
+    totals = policies.admitted_totals(fact, pols, ["region"]).select(F.explode("_admitted").alias("p"), "region", "_n", "_s")
+    got = totals.groupBy("p", "region").agg(F.sum("_n"), F.sum("_s"))
+    expected = [r for p in pols for r in spark_rows(
+        fact.where(policies.predicate(p.filter_predicate)).groupBy("region").agg(F.count("*"), F.sum("total"))
+        .select(F.lit(p.policy_id), "region", "count(1)", "sum(total)"))]
+    assert spark_rows(got) == sorted(expected, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+@pytest.mark.parametrize("text, reason", [
+    ('region = "Lima"', "unknown_column"), ("\"region\" = 'Lima'", None), ("region = 'Lima' foo", "parse_error"),
+    ("exists(select 1)", "not_boolean"), ("rand() > 0.5", "not_boolean"), ("count(*) > 1", "not_boolean"),
+    ("TRUE) OR (FALSE", "parse_error"), ("region = 'select \"x\"'", None), ("cantidad", "not_boolean")])
+def test_predicates_are_standard_sql(spark, text, reason):
+    assert policies._check_predicates(spark, "fact_ventas", [text, "TRUE"]) == {text: reason, "TRUE": None}
+
+
+def test_warehouses_share_no_state(spark, data_root):
+    small, odd = f"{data_root}/sf0.001", f"{data_root}/odd"
+    for job in (governance.grants_merge, governance.policy_upsert):
+        first = spark_rows(job(spark, small))
+        job(spark, odd)
+        assert spark_rows(job(spark, small)) == first
 
 
 def test_policy_impact_brute_force(spark, brute):

@@ -120,14 +120,26 @@ LINES = [
 LINE_SCHEMA = "file_id bigint, archivo string, cargado_at timestamp, linea bigint, texto string"
 
 
+def test_stray_quotes_are_text(spark):
+    from custodia.sources import csv_uploads
+
+    # Made-up lines.
+    texts = ['1,Monitor 27",x', '"a,b",c', '"a ""b"", c",', ',,', 'a"b,"c', 'x', '5"",6"', '"", "q"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.f for r in df.select(csv_uploads.split_fields(F.col("t")).alias("f")).collect()]
+    assert got[:4] == [csv_brute.fields(t) for t in texts[:4]]
+    assert got[4:] == [['a"b', '"c'], ["x"], ['5""', '6"'], [None, ' "q"']]
+
+
 def test_edge_uploads(spark):
     from custodia.sources import csv_uploads
 
     lines = spark.createDataFrame(LINES, LINE_SCHEMA)
-    rows = csv_uploads.accepted_rows(lines).collect()
+    judged = csv_uploads.judge_lines(lines)
+    rows = csv_uploads.accepted_rows(judged).collect()
     assert sorted((r.id_venta, r.producto, r.fecha) for r in rows) == [
         (1, 'Caja, "grande"', dt.date(2024, 1, 5)), (2, None, None)]
-    reasons = sorted((r.file_id, r.linea, r.reason) for r in csv_uploads.quarantine(lines).collect())
+    reasons = sorted((r.file_id, r.linea, r.reason) for r in csv_uploads.quarantine(judged).collect())
     assert reasons == [(2, 2, "bad_fecha"), (2, 3, "bad_precio_unitario"), (2, 4, "bad_cantidad"),
                        (2, 5, "field_count"), (3, 1, "bad_header")]
     drift = csv_uploads.header_drift(lines).collect()
@@ -245,7 +257,9 @@ def test_late_rows_rewrite_only_touched_days(spark, data_root, scratch):
     loading.publish_fact(wh, staged.where(F.col("_cargado_at") < F.lit(cutoff)))
     path = wh.current_path("dw_core", "fact_ventas").replace("file:", "")
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
-    days = loading.overwrite_partitions(wh, staged.where(F.col("_cargado_at") >= F.lit(cutoff)))
+    late = staged.where(F.col("_cargado_at") >= F.lit(cutoff))
+    days = [r.fecha for r in late.select("fecha").distinct().collect()]
+    loading.overwrite_partitions(wh, late)
     touched = {f"fecha={d}" if d else "fecha=__HIVE_DEFAULT_PARTITION__" for d in days}
     after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
     for d, files in before.items():

@@ -96,7 +96,7 @@ def test_edge_summary(edge_fact):
 def test_regional_order_and_law(spark, sf_mid):
     report = reports.sales_by_region(spark, sf_mid).collect()
     regions = [r.region for r in report]
-    assert regions[0] is None or regions == sorted(regions, key=lambda s: s.encode("utf-8"))
+    assert regions == sorted(regions, key=lambda s: (s is not None, (s or "").encode("utf-8")))
     staged = spark.read.parquet(f"{sf_mid}/ventas_stage.parquet").count()
     assert sum(r.ventas for r in report) == staged
 

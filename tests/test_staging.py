@@ -159,6 +159,8 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, sf_mid):
               .groupBy("fecha").agg(F.sum("total").alias("a")))
     pairs = forecast.where(F.col("region") == "Costa Verde").join(actual, "fecha", "left").collect()
     assert len(pairs) == 28
+    regions = fact.where(F.col("fecha") <= F.lit(cut)).select("region").distinct().count()
+    assert forecast.count() == 28 * regions
     err = sum(abs(float(r.total_previsto) - float(r.a or 0)) for r in pairs)
     zero = sum(abs(float(r.a or 0)) for r in pairs)
     assert err < zero
