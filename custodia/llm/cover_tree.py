@@ -23,11 +23,13 @@ from custodia.llm.storage import stored
 from custodia.llm.vectors import PIVOTS, block_count, build_blocks, matrix, meet, usable
 
 COSINE = 0.9
-#: Radii of the tree's levels: 1, 1/2, 1/4, ...
-LEVELS = 8
+#: Radii of the tree's levels: 1/2, 1/4, 1/8, ... A wider top level could prune nothing, as two
+#: vectors are at most 2 apart and most are about 1.4 apart.
+LEVELS = 7
 #: Distances are pruned in single precision with this slack, then decided in double precision.
 SLACK = 1e-3
-CHUNK_PAIRS = 1 << 22
+#: Most pairs of nodes whose centres are held side by side.
+CHUNK_PAIRS = 1 << 16
 
 
 def _farthest(points: np.ndarray) -> float:
@@ -50,7 +52,7 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray):
-        nodes = self._net(points, np.arange(len(points)), 1.0)
+        nodes = self._net(points, np.arange(len(points)), 0.5)
         self.top = len(nodes)
         first, last = [], []
         # Breadth-first: a node's children get consecutive numbers.
@@ -60,7 +62,7 @@ class CoverTree:
             group = nodes[at]
             first.append(len(nodes))
             if len(group) > 1 and depth[at] < LEVELS:
-                children = self._net(points, group, 0.5 ** depth[at])
+                children = self._net(points, group, 0.5 ** (depth[at] + 1))
             elif len(group) > 1:
                 children = [np.array([m]) for m in group]
             else:
@@ -175,13 +177,12 @@ def linked_vectors(left: dict, right: dict, same: bool, cosine: float) -> tuple[
     # The top levels meet by matrix products; later pairs are few.
     tops = trees[0].top, trees[1].top
     single = [points[k][trees[k].start[: tops[k]]].astype(np.float32) for k in (0, 1)]
-    widest = float(trees[1].radius[: tops[1]].max(initial=0))
-    reach = np.minimum(2, limit + trees[0].radius[: tops[0]] + widest + SLACK)
-    least = (1 - reach * reach / 2).astype(np.float32)
+    radius = [trees[k].radius[: tops[k]].astype(np.float32) for k in (0, 1)]
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     for at in range(0, tops[0], 512):
         to = at if same else 0
-        near = single[0][at : at + 512] @ single[1][to:].T >= least[at : at + 512, None]
+        reach = np.float32(limit + SLACK) + radius[0][at : at + 512, None] + radius[1][to:]
+        near = single[0][at : at + 512] @ single[1][to:].T >= 1 - reach * reach / 2
         a, b = np.nonzero(near)
         a, b = a + at, b + to
         if same:
@@ -245,7 +246,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE) -> Dat
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     valid = rows.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)).distinct()
-    valid = stored(valid.withColumn("key", F.xxhash64("vector")), "cover-tree")
+    valid = stored(valid.withColumn("key", F.xxhash64("vector", "vec_id")), "cover-tree")
     count, width = valid.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count:
         links = _block_links(valid, count, width, cosine)
@@ -271,7 +272,7 @@ def _block_links(valid: DataFrame, count: int, width: int, cosine: float) -> Dat
             cell = (_unit(matrix(batch.column("vector"), width)) @ pivots.T).argmax(axis=1)
             yield batch.append_column("cell", pa.array(cell.astype(np.int32)))
 
-    placed = valid.mapInArrow(place, "vec_id long, vector array<double>, key long, cell int")
+    placed = stored(valid.mapInArrow(place, "vec_id long, vector array<double>, key long, cell int"), "cover-tree")
     blocks = stored(build_blocks(placed, block_count(valid, count), ["cell", "key", "vec_id"],
                                  lambda t: _build(t, width)), "cover-tree")
     # One centre and radius per block: a few thousand numbers per million vectors.

@@ -87,7 +87,7 @@ def top_scores(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     valid = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     valid = valid.where("vec_id is not null").where(usable(F.col("vector"))).distinct().withColumn(
         "vector", F.transform("vector", lambda x: F.floor(x * SCALE).cast("double")))
-    valid = stored(valid.withColumn("key", F.xxhash64("vector")), "pivot-search")
+    valid = stored(valid.withColumn("key", F.xxhash64("vector", "vec_id")), "pivot-search")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     count, width, longest = valid.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     if not count:
@@ -99,19 +99,20 @@ def top_scores(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
         for batch in batches:
             apart = _distances(_lifted(matrix(batch.column("vector"), width), longest), pivots)
             nearest = apart.argmin(axis=1)
-            yield (batch.append_column("pivot", pa.array(nearest.astype(np.int32)))
+            yield (batch.append_column("cell", pa.array(nearest.astype(np.int32)))
                    .append_column("distance", pa.array(apart[np.arange(len(apart)), nearest])))
 
     def build(rows: pa.Table) -> dict:
-        pivot = rows.column("pivot").to_numpy()
+        pivot = rows.column("cell").to_numpy()
         cuts = np.union1d(np.flatnonzero(np.diff(pivot)) + 1, np.arange(0, len(pivot), ANNULUS))
         vectors = matrix(rows.column("vector").combine_chunks(), width)
         small = vectors.astype(np.int16 if np.abs(vectors).max() < 2**15 else np.float64)
         return {"summary": [], "ids": rows.column("vec_id").to_numpy(), "pivot": pivot, "vectors": small,
                 "distance": rows.column("distance").to_numpy(), "cuts": [*cuts.tolist(), len(pivot)]}
 
-    keyed = valid.mapInArrow(place, "vec_id long, vector array<double>, key long, pivot int, distance double")
-    index = stored(build_blocks(keyed, block_count(valid, count), ["pivot", "distance", "vec_id"], build), "pivot-search")
+    keyed = stored(valid.mapInArrow(place, "vec_id long, vector array<double>, key long, cell int, distance double"),
+                   "pivot-search")
+    index = stored(build_blocks(keyed, block_count(valid, count), ["cell", "distance", "vec_id"], build), "pivot-search")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Queries of a block, each with the last of its best scores in that block as a bound."""
@@ -130,7 +131,8 @@ def top_scores(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     def to_pivots(vectors: np.ndarray) -> np.ndarray:
         return _distances(np.hstack([vectors, np.zeros((len(vectors), 1))]), pivots)
 
-    queries = stored(index.mapInArrow(ask, "vec_id long, vector array<double>, bound double"), "pivot-search")
+    queries = stored(index.mapInArrow(ask, "vec_id long, vector array<double>, bound double")
+                     .withColumn("cell", F.lit(0)).withColumn("key", F.xxhash64("vec_id")), "pivot-search")
     asked = queries.count()
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

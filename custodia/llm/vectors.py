@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custodia.llm.groups import whole_groups
+
 #: Most vectors in a block; a task holds two blocks.
 BLOCK_VECTORS = 32_768
 #: Vectors drawn by hash as reference points for keeping near vectors in one block.
@@ -40,24 +42,36 @@ def block_count(df: DataFrame, rows: int) -> int:
 
 
 def build_blocks(df: DataFrame, blocks: int, order: list[str], build: Callable[[pa.Table], dict]) -> DataFrame:
-    """Sort rows into ``blocks`` ranges and turn each into one row (block, summary, content).
+    """Deal rows into about ``blocks`` blocks by their ``cell`` and turn each into one row.
 
-    ``build`` gets a block's rows and returns its content; an entry ``summary`` is also given as
-    an array of doubles, small enough to plan with.
+    Small neighbouring cells share a block; a large one is split by the rows' ``key``. ``build``
+    gets a block's rows, sorted by ``order``, and returns its content. Returns (block, summary,
+    content), where the content's entry ``summary`` is an array of doubles small enough to plan with.
     """
+    counts = dict(df.groupBy("cell").count().collect())  # at most one per pivot
+    most = max(1, -(-sum(counts.values()) // blocks))
+    first, parts, number, room = {}, {}, -1, 0
+    for cell in sorted(counts):
+        parts[cell] = -(-counts[cell] // most)
+        if counts[cell] > room:
+            number, room = number + 1, most
+        first[cell] = number
+        room -= counts[cell]
+        if parts[cell] > 1:
+            number, room = number + parts[cell] - 1, 0
+
+    def of_cell(values: dict[int, int]) -> Column:
+        return F.array(*[F.lit(values.get(c, 0)) for c in range(max(counts, default=0) + 1)])[F.col("cell")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            content = build(pa.Table.from_batches(rows).combine_chunks())
+        for rows in whole_groups(batches, "block"):
+            content = build(rows.combine_chunks())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int32()),
-                 pa.array([content["summary"]], pa.list_(pa.float64())),
+                [rows.column("block")[:1].combine_chunks(), pa.array([content["summary"]], pa.list_(pa.float64())),
                  pa.array([pickle.dumps(content, protocol=5)], pa.binary())], ["block", "summary", "content"])
 
-    return (df.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
+    block = of_cell(first) + F.pmod("key", of_cell(parts)).cast("int")
+    return (df.withColumn("block", block).repartition("block").sortWithinPartitions("block", *order)
             .mapInArrow(pack, "block int, summary array<double>, content binary"))
 
 
