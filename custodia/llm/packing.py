@@ -23,8 +23,9 @@ from custodia.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
 BLOCK_PIECES = 50_000
-#: Distinct words whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Distinct words whose ids a worker remembers. Frequent words come early; those met when the
+#: memory is full are encoded again whenever they recur.
+REMEMBERED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -39,24 +40,25 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
-        self.forget()
-
-    def forget(self) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.numbers = {self.END: 0}
-        self.ids, self.ends = array("i", [self.end_id]), array("q", [1])
+        self.ids, self.ends = array("i", [end_id]), array("q", [1])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, followed by the end id."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         for words in split:
             words.append(self.END)
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self.forget()
-        self._learn([w for w in set(itertools.chain.from_iterable(split)) if w not in self.numbers])
+        new = [w for w in set(itertools.chain.from_iterable(split)) if w not in self.numbers]
+        kept_words, kept_ids = len(self.numbers), len(self.ids)
+        self._learn(new)
         counts = np.fromiter(map(len, split), np.int64, len(split))
         numbers = np.fromiter(map(self.numbers.__getitem__, itertools.chain.from_iterable(split)), np.int64, counts.sum())
         ids, ends = np.array(self.ids), np.array(self.ends)
+        if len(self.numbers) > REMEMBERED_WORDS:
+            for word in new:
+                del self.numbers[word]
+            del self.ends[kept_words:], self.ids[kept_ids:]
         lengths = np.diff(ends, prepend=0)[numbers]
         upto = np.cumsum(lengths)
         found = ids[np.repeat(ends[numbers] - upto, lengths) + np.arange(lengths.sum())]

@@ -1,21 +1,13 @@
-"""Intermediate results, written once to the cluster's shared folder and read back."""
+"""Helpers that several operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from custodia.session import new_run_dir
+from custodia.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and return it as read from there.
-
-    This cuts lineage: a lost executor costs its running tasks, not the work before them.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "word_count"]
 
 
 def word_count(text: Column) -> Column:
