@@ -25,6 +25,7 @@ from custodia.sources.tables import CSV_LINES, STAGED_SALES, read_table
 DAY_CLUSTERED = Layout(partition_by=("fecha",), cluster_by=("region",))
 DAY_PARTITIONED = Layout(partition_by=("fecha",))
 STAGING = ("dw_staging", "stg_ventas")
+CSV_QUARANTINE = ("dw_staging", "csv_quarantine")
 FACT = ("dw_core", "fact_ventas")
 SUMMARY_VIEW = ("dw_serving", "v_resumen_ventas")
 REFRESH_REPORT = (GOVERNANCE, "refresh_report")
@@ -53,7 +54,7 @@ def csv_quarantine(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """Write the quarantine of unloadable lines and uploads, and return it."""
     wh = _warehouse(spark, warehouse)
     rejected = csv_uploads.quarantine(stored(csv_uploads.judge_lines(read_table(spark, source_dir, CSV_LINES)), "csv"))
-    return wh.publish("dw_staging", "csv_quarantine", rejected)
+    return wh.publish(*CSV_QUARANTINE, rejected)
 
 
 def csv_file_report(spark: SparkSession, source_dir: str) -> DataFrame:

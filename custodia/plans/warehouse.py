@@ -24,6 +24,8 @@ PARTITION_PROP = "custodia.partition_field"
 CLUSTER_PROP = "custodia.clustering_fields"
 VERSION_PROP = "custodia.version_path"
 VERSION_TABLE_PROP = "custodia.version_table"
+#: Partition column of tables that streams append to; their views leave it out.
+BATCH = "_lote"
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,34 @@ class Warehouse:
         self.point(layer, table, path, df.columns, types, layout)
         return self.table(layer, table)
 
+    def append_batch(self, layer: str, table: str, rows: DataFrame, batch: str) -> None:
+        """Append ``rows`` to ``layer.table`` once, however often the same ``batch`` is given.
+
+        Each batch is a catalog partition, added when its files are complete: readers see all
+        of it or nothing, and a batch that is there already is left alone. A table that is not
+        laid out by batch yet is published again so, with the rows that it holds. Exactly-once
+        appends across restarts need a catalog that outlives the session.
+        """
+        if not self.exists(layer, table) or self.layout_of(layer, table)[0] != BATCH:
+            self._lay_out_by_batch(layer, table, rows)
+        version = self.name(layer, self.properties(layer, table)[VERSION_TABLE_PROP])
+        partition = f"PARTITION ({_quote(BATCH)} = {_literal(batch)})"
+        if self.spark.sql(f"SHOW PARTITIONS {version} {partition}").isEmpty():
+            path = self.version_path(layer, table)
+            rows.write.mode("errorifexists").parquet(path)
+            self.spark.sql(f"ALTER TABLE {version} ADD {partition} LOCATION {_literal(path)}")
+            self.spark.sql(f"REFRESH TABLE {version}")
+
+    def _lay_out_by_batch(self, layer: str, table: str, like: DataFrame) -> None:
+        """Publish ``layer.table``, empty if missing, partitioned by batch with the columns of ``like``."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")
+        held = self.table(layer, table).select(*like.columns) if self.exists(layer, table) \
+            else self.spark.createDataFrame([], like.schema)
+        path = self.version_path(layer, table)
+        held.withColumn(BATCH, F.lit("before")).write.mode("errorifexists").partitionBy(BATCH).parquet(path)
+        types = {f.name: f.dataType.simpleString() for f in like.schema.fields} | {BATCH: "string"}
+        self.point(layer, table, path, like.columns, types, Layout(partition_by=(BATCH,)))
+
     def publish_view(self, layer: str, view: str, sql: str) -> DataFrame:
         """Create or replace a logical view; it is not stored and reads its tables when queried."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from custodia.operators.sales import fact_rows, sales_by_region
+from custodia.operators.sales import FACT_COLUMNS, fact_rows, sales_by_region
+from custodia.plans.loading import CSV_QUARANTINE, FACT, STAGING, publish_fact
+from custodia.plans.warehouse import Warehouse
 from custodia.sources import csv_uploads
 from custodia.streaming import streams
 from tests.compare import spark_rows
@@ -36,15 +38,25 @@ def _land(spark, rows, folder):
 
 
 def test_fact_ingest_resumes_without_loss_or_repeat(spark, scratch):
-    paths = _paths(scratch)
+    landing, checkpoint, wh = f"{scratch}/landing", f"{scratch}/checkpoint", Warehouse(spark, f"{scratch}/warehouse")
     schema = spark.createDataFrame([], STAGED_SCHEMA).schema
-    _land(spark, WAVE_1, f"{paths.landing}/w1")
-    streams.start_fact_ingest(spark, schema, paths).awaitTermination()
-    streams.start_fact_ingest(spark, schema, paths).awaitTermination()  # nothing new: nothing added
-    _land(spark, WAVE_2, f"{paths.landing}/w2")
-    streams.start_fact_ingest(spark, schema, paths).awaitTermination()
+    _land(spark, WAVE_1, f"{landing}/w1")
+    streams.start_fact_ingest(wh, schema, landing, checkpoint).awaitTermination()
+    streams.start_fact_ingest(wh, schema, landing, checkpoint).awaitTermination()  # nothing new: nothing added
+    _land(spark, WAVE_2, f"{landing}/w2")
+    streams.start_fact_ingest(wh, schema, landing, checkpoint).awaitTermination()
     expected = spark_rows(fact_rows(spark.createDataFrame(WAVE_1 + WAVE_2, STAGED_SCHEMA)))
-    assert spark_rows(streams.read_fact(spark, paths)) == expected
+    assert spark_rows(spark.table("dw_core.fact_ventas").select(*FACT_COLUMNS)) == expected
+
+
+def test_fact_ingest_adds_to_a_built_table_and_ignores_replays(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    publish_fact(wh, spark.createDataFrame(WAVE_1, STAGED_SCHEMA))
+    late = fact_rows(spark.createDataFrame(WAVE_2, STAGED_SCHEMA), dt.datetime(2025, 1, 2), with_processed_at=True)
+    for batch in ("a-1", "a-1", "a-2"):
+        wh.append_batch(*FACT, late, batch)
+    expected = spark_rows(fact_rows(spark.createDataFrame(WAVE_1 + WAVE_2 + WAVE_2, STAGED_SCHEMA)))
+    assert spark_rows(wh.table(*FACT).select(*FACT_COLUMNS)) == expected
 
 
 def test_regional_report_equals_batch_report(spark, scratch):
@@ -79,14 +91,12 @@ def test_csv_stream_appends_each_upload_once(spark, scratch):
         (3, "a.csv", dt.datetime(2024, 1, 3), 2, "1,2024-01-05,Norte,Café,Molido,2,10.50,0,V1"),
     ]
     schema = "file_id bigint, archivo string, cargado_at timestamp, linea bigint, texto string"
-    paths = _paths(scratch)
+    landing, checkpoint, wh = f"{scratch}/landing", f"{scratch}/checkpoint", Warehouse(spark, f"{scratch}/warehouse")
     df = spark.createDataFrame(lines, schema)
-    quarantine = f"{scratch}/quarantine"
-    df.where("file_id = 1").write.parquet(f"{paths.landing}/u1")
-    streams.start_csv_ingest(spark, df.schema, paths, quarantine).awaitTermination()
-    df.where("file_id > 1").coalesce(1).write.parquet(f"{paths.landing}/u2")
-    streams.start_csv_ingest(spark, df.schema, paths, quarantine).awaitTermination()
-    staged = sorted((r._file_id, r._linea, r.id_venta) for r in streams.all_epochs(spark, paths.output).collect())
+    df.where("file_id = 1").write.parquet(f"{landing}/u1")
+    streams.start_csv_ingest(wh, df.schema, landing, checkpoint).awaitTermination()
+    df.where("file_id > 1").coalesce(1).write.parquet(f"{landing}/u2")
+    streams.start_csv_ingest(wh, df.schema, landing, checkpoint).awaitTermination()
+    staged = sorted((r._file_id, r._linea, r.id_venta) for r in wh.table(*STAGING).collect())
     assert staged == [(1, 2, 1), (3, 2, 1)]
-    rejected = [(r.file_id, r.reason) for r in streams.all_epochs(spark, quarantine).collect()]
-    assert rejected == [(2, "bad_fecha")]
+    assert [(r.file_id, r.reason) for r in wh.table(*CSV_QUARANTINE).collect()] == [(2, "bad_fecha")]
