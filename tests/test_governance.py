@@ -307,3 +307,19 @@ def test_policy_impact_brute_force(spark, brute):
             f"count(*) FILTER (WHERE ({old}) AND NOT coalesce({new}, FALSE)) FROM fact").fetchone()
         r = got[p]
         assert (r.filas_antes, r.filas_ahora, r.filas_ganadas, r.filas_perdidas) == (n_old, n_new, gained, lost), p
+
+
+def test_published_tables_read_as_a_principal(spark, sf_small, scratch):
+    from custodia.operators.sales import FACT_COLUMNS
+    from custodia.plans import loading
+
+    wh = Warehouse(spark, scratch)
+    loading.serving_view(spark, sf_small, wh)
+    fact = governance.read_published(wh, sf_small, "analyst-hq", *loading.FACT)
+    seen = spark_rows(fact.select(*FACT_COLUMNS))
+    assert 0 < len(seen) < wh.table(*loading.FACT).count()
+    assert seen == spark_rows(governance.rls_filtered_scan(spark, sf_small, "analyst-hq"))
+    summary = governance.read_published(wh, sf_small, "analyst-hq", *loading.SUMMARY_VIEW)
+    assert spark_rows(summary) == spark_rows(governance.rls_serving_view(spark, sf_small, "analyst-hq"))
+    with pytest.raises(AccessDeniedError):
+        governance.read_published(wh, sf_small, "nobody-at-all", *loading.FACT)
