@@ -145,7 +145,9 @@ class Warehouse:
         Each batch is a catalog partition, added when its files are complete: readers see all
         of it or nothing, and a batch that is there already is left alone. A table that is not
         laid out by batch yet is published again so, with the rows that it holds. Exactly-once
-        appends across restarts need a catalog that outlives the session.
+        appends across restarts need a catalog that outlives the session. Publishing the table
+        anew forgets its batches, so do that only when the stream has ended by itself: a batch
+        that was cut off before its checkpoint would be added again.
         """
         if not self.exists(layer, table) or self.layout_of(layer, table)[0] != BATCH:
             self._lay_out_by_batch(layer, table, rows)
