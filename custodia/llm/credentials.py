@@ -110,7 +110,7 @@ def scan_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_secrets(t, hard) for t in batch.column("text").to_pylist()]
+            found = [find_secrets(t.as_py(), hard) for t in batch.column("text")]
             counts = [pa.array([sum(s[1] == k for s in f) for f in found], pa.int64()) for k in range(len(KINDS))]
             base = [hashlib.sha256(_spelt([s for s in f if s[1] < 3]).encode()).hexdigest() for f in found]
             yield pa.RecordBatch.from_arrays(
@@ -138,7 +138,7 @@ def mask_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = pa.array([masked(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
+            texts = pa.array((masked(t.as_py()) for t in batch.column(at)), batch.schema.field(at).type, size=batch.num_rows)
             yield batch.set_column(at, batch.schema.field(at), texts)
 
     return docs.mapInArrow(mask, docs.schema)

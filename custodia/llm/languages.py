@@ -109,8 +109,8 @@ def train(labelled: DataFrame) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                buckets, counts = trigrams(text)
+            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+                buckets, counts = trigrams(text.as_py())
                 totals.setdefault(lang, np.zeros(1 << BITS, np.int64))[buckets] += counts
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
@@ -140,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch.column("text").to_pylist()]
+            found = [shared.value.predict(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
@@ -160,7 +160,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value.predict(t)[0] != UNKNOWN for t in batch.column("text").to_pylist()]
+            known = [shared.value.predict(t.as_py())[0] != UNKNOWN for t in batch.column("text")]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -60,8 +60,8 @@ def _key(shingles: bytes) -> bytes:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, bands, bytes_ = [], [], [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text)
+        for text in batch.column("text"):
+            shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
             if not len(shingles):
                 keys.append(None)
@@ -146,7 +146,7 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(t).tobytes() for t in batch.column("text").to_pylist()]
+        sets = [shingle_set(t.as_py()).tobytes() for t in batch.column("text")]
         # A doc_id may have further rows with other texts.
         right = [_key(s) == k for s, k in zip(sets, batch.column("set_key").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("set_key"), pa.array(sets, pa.binary())],

@@ -25,7 +25,9 @@ SEQUENCE_TOKENS = 2048
 BLOCK_PIECES = 50_000
 #: Distinct words whose ids a worker remembers. Frequent words come early; those met when the
 #: memory is full are encoded again whenever they recur.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+#: Words that the tokenizer is given at once. It needs many times the memory of its text.
+ENCODED_WORDS = 8192
 
 
 class WordEncoder:
@@ -51,7 +53,8 @@ class WordEncoder:
             words.append(self.END)
         new = [w for w in set(itertools.chain.from_iterable(split)) if w not in self.numbers]
         kept_words, kept_ids = len(self.numbers), len(self.ids)
-        self._learn(new)
+        for at in range(0, len(new), ENCODED_WORDS):
+            self._learn(new[at : at + ENCODED_WORDS])
         counts = np.fromiter(map(len, split), np.int64, len(split))
         numbers = np.fromiter(map(self.numbers.__getitem__, itertools.chain.from_iterable(split)), np.int64, counts.sum())
         ids, ends = np.array(self.ids), np.array(self.ends)
@@ -66,8 +69,6 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as one text and share out its tokens by their offsets."""
-        if not words:
-            return
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
         behind = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
