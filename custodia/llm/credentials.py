@@ -21,7 +21,7 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|code|phrase)?|pwd|secret|token|api[ _-]?key|credentials?)\b["']?"""
-                     r"""[ \t]*(?:[:=]|\bis\b)[ \t]*["']?([^\s"'<>,;]{6,128})""")
+                     r"""[ \t]*(?:[:=]|\bis\b)[ \t]*["']?([^\s"'<>,;]{6,})""")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Common words and names in passwords, most frequent first.
@@ -38,20 +38,32 @@ _PLAIN = str.maketrans("@4310$57!", "aaeiossti")
 _WALKS = [r for row in KEYBOARD_ROWS for r in (row, row[::-1])]
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the fewest guesses that reach ``value`` over all its segmentations."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """log10 of the fewest guesses that reach ``value`` over all its segmentations, at most ``enough``.
+
+    Beginnings that cost ``enough`` are not continued, so a long random value is judged by its first characters.
+    """
     lower, n = value.lower(), len(value)
     plain = lower.translate(_PLAIN)
     alphabet = sum(size for size, seen in (
         (10, any(c.isdigit() for c in value)), (26, any(c.islower() for c in value)),
         (26, any(c.isupper() for c in value)), (33, any(not c.isalnum() for c in value))) if seen) or 26
     per_char = math.log10(alphabet)
-    best = [0.0] + [math.inf] * n
+    best, reached = {0: 0.0}, 0
+    #: By length of the repeated unit and place in it: start and end of the last run of repeats.
+    runs: dict[tuple[int, int], tuple[int, int]] = {}
     for start in range(n):
-        here = best[start]
+        if start > reached:
+            return enough
+        here = best.get(start, enough)
+        if here >= enough:
+            continue
 
         def offer(end: int, cost: float) -> None:
-            best[end] = min(best[end], here + cost)
+            nonlocal reached
+            if here + cost < best.get(end, enough):
+                best[end] = here + cost
+                reached = max(reached, end)
 
         offer(start + 1, per_char)
         for size in range(3, min(13, n - start) + 1):
@@ -63,17 +75,25 @@ def guess_cost(value: str) -> float:
         if dated:
             offer(dated.end(), math.log10(365 * 100))
         for unit in range(1, min(8, (n - start) // 2) + 1):
+            # Inside a run of this unit or of a part of it, going on from the run's start is mostly no dearer.
+            begun = [(part, *runs.get((part, start % part), (0, 0))) for part in range(1, unit + 1) if unit % part == 0]
+            if any(start + 2 * unit <= stop and here - best[first] >= math.log10((start - first + 2 * unit) / (2 * part))
+                   for part, first, stop in begun):
+                continue
+            _, first, stop = begun[-1]
             end = start + unit
             while value.startswith(value[start : start + unit], end):
                 end += unit
                 offer(end, min(unit * per_char, 1 + per_char) + math.log10((end - start) / unit))
+            if start >= stop or here < best[first]:
+                runs[unit, start % unit] = start, end
         for row in _WALKS:
             at, size = row.find(lower[start]), 1
             while at >= 0 and at + size < len(row) and start + size < n and row[at + size] == lower[start + size]:
                 size += 1
                 if size >= 3:
                     offer(start + size, 2 + math.log10(size))
-    return best[n]
+    return best.get(n, enough)
 
 
 def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[int, int, int]]:
@@ -85,7 +105,7 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[int, int, i
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < z for a, _, z in found) and guess_cost(m[1]) >= hard and _varied(m[1]):
+        if not any(a < end and start < z for a, _, z in found) and guess_cost(m[1], hard) >= hard and _varied(m[1]):
             found.append((start, 3, end))
     return sorted(found)
 
