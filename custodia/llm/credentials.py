@@ -103,11 +103,17 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[int, int, i
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found.sort()
+    guessed, at, covered = [], 0, 0
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < z for a, _, z in found) and guess_cost(m[1], hard) >= hard and _varied(m[1]):
-            found.append((start, 3, end))
-    return sorted(found)
+        while at < len(found) and found[at][0] <= start:
+            covered = max(covered, found[at][2])
+            at += 1
+        # A pattern may stop inside a value; only one that covers it whole makes the guess needless.
+        if covered < end and guess_cost(m[1], hard) >= hard and _varied(m[1]):
+            guessed.append((start, 3, end))
+    return sorted(found + guessed)
 
 
 def _varied(value: str) -> bool:
