@@ -3,7 +3,8 @@
 Three patterns find key assignments, cloud access keys and long hexadecimal strings. In a
 credential context (``password is …``) any other value is judged by the number of guesses an
 attacker needs. A dynamic programme splits the value into dictionary words, dates, repeats,
-keyboard walks and brute-force spans at the least total cost.
+keyboard walks and brute-force spans at the least total cost. The dictionary ranks the words of
+the whole corpus by the texts that hold them, so prose after a credential word is cheap to guess.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,19 +30,69 @@ KINDS = ("assign", "access", "hex", "guess")
 COMMON_WORDS = ("password pass admin welcome login master letmein secret user test root guest love hello monkey "
                 "dragon sunshine princess football baseball shadow michael jordan hunter summer winter spring "
                 "autumn changeme default access token server manager example").split()
+#: What prose says of credentials, for corpora too small to teach it.
+ABOUT_CREDENTIALS = ("required incorrect invalid correct wrong missing expired optional needed changed stored encrypted "
+                     "hashed protected unknown case-sensitive").split()
+#: Most widespread words of a corpus, broadcast as the dictionary: a few MB.
+DICTIONARY = 1 << 17
+LONGEST_WORD = 32
+WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
+#: Letters and punctuation of scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uff01-\uff0f\uff1a-\uff1f]")
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 #: log10 of the guesses from which a value counts as a secret.
 HARD = 8.0
-_RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
+_RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS + ABOUT_CREDENTIALS)}
 _PLAIN = str.maketrans("@4310$57!", "aaeiossti")
 _WALKS = [r for row in KEYBOARD_ROWS for r in (row, row[::-1])]
 
 
-def guess_cost(value: str, enough: float = math.inf) -> float:
+def _words(text: str | None) -> set[str]:
+    """Words of a text in lower case, hyphenated ones also in parts, without those in possible credentials."""
+
+    def parts(run: str) -> set[str]:
+        found = set(WORD.findall(run))
+        return found.union(*(w.split("-") for w in found if "-" in w))
+
+    lower = (text or "").lower()
+    return parts(lower) - parts(" ".join(m[1] for m in CONTEXT.finditer(lower)))
+
+
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Rank of the most widespread words, by the number of texts in ``docs`` (text) that hold them.
+
+    A word of a single text may be a secret itself and gets no rank. Common words in passwords
+    keep their own rank where it is better.
+    """
+
+    def table(totals: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
+                                          ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                totals.update(w for w in _words(text.as_py()) if 2 <= len(w) <= LONGEST_WORD)
+                if len(totals) > 200_000:
+                    yield table(totals)
+                    totals.clear()
+        yield table(totals)
+
+    top = (docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+           .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+           .orderBy(F.desc("n"), "word").limit(DICTIONARY).toArrow())
+    ranks = {w: i + 1 for i, w in enumerate(top.column("word").to_pylist())}
+    return ranks | {w: min(rank, ranks.get(w, rank)) for w, rank in _RANK.items()}
+
+
+def guess_cost(value: str, enough: float = math.inf, ranks: dict[str, int] = _RANK) -> float:
     """log10 of the fewest guesses that reach ``value`` over all its segmentations, at most ``enough``.
 
+    ``ranks`` is the dictionary. Scripts without spaces have no words to look up; their letters
+    cost nothing, so the rest of the value decides.
     Beginnings that cost ``enough`` are not continued, so a long random value is judged by its first characters.
     """
     lower, n = value.lower(), len(value)
@@ -65,10 +117,13 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
                 best[end] = here + cost
                 reached = max(reached, end)
 
+        if UNSPACED.match(value, start):
+            offer(start + 1, 0.0)
+            continue
         offer(start + 1, per_char)
-        for size in range(3, min(13, n - start) + 1):
+        for size in range(2, min(LONGEST_WORD, n - start) + 1):
             for text, extra in ((lower, 0.0), (plain, 0.5)):
-                if rank := _RANK.get(text[start : start + size]):
+                if rank := ranks.get(text[start : start + size]):
                     offer(start + size, math.log10(1 + rank) + extra
                           + 0.3 * (value[start : start + size] != lower[start : start + size]))
         dated = DATE.match(value, start)
@@ -96,8 +151,12 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
     return best.get(n, enough)
 
 
-def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all secrets in a text, sorted; kind is an index into KINDS."""
+def find_secrets(text: str | None, hard: float = HARD,
+                 ranks: Callable[[], dict[str, int]] = lambda: _RANK) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of all secrets in a text, sorted; kind is an index into KINDS.
+
+    ``ranks`` gives the dictionary. It is called only if there is a value to judge by its guess cost.
+    """
     if not text:
         return []
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
@@ -111,16 +170,11 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[int, int, i
             covered = max(covered, found[at][2])
             at += 1
         # A pattern may stop inside a value; only one that covers it whole makes the guess needless.
-        if covered < end and guess_cost(m[1], hard) >= hard and _varied(m[1]):
+        if covered < end and guess_cost(m[1], hard, ranks()) >= hard:
             guessed.append((start, 3, end))
     return sorted(found + guessed)
 
 
-def _varied(value: str) -> bool:
-    """Prose after a credential word is letters only; a password mixes in something else."""
-    return any(c.isalpha() for c in value) and any(not c.isalpha() for c in value.rstrip(".!?:)"))
-
-
 def _spelt(found: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in found)
 
@@ -133,10 +187,11 @@ def scan_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
     comma-joined by start, then kind. One row per input row; null texts count as empty.
     """
     names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_secrets(t.as_py(), hard) for t in batch.column("text")]
+            found = [find_secrets(t.as_py(), hard, lambda: ranks.value) for t in batch.column("text")]
             counts = [pa.array([sum(s[1] == k for s in f) for f in found], pa.int64()) for k in range(len(KINDS))]
             base = [hashlib.sha256(_spelt([s for s in f if s[1] < 3]).encode()).hexdigest() for f in found]
             yield pa.RecordBatch.from_arrays(
@@ -149,9 +204,10 @@ def scan_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; other columns stay as they are."""
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 
     def masked(text: str | None) -> str | None:
-        found = find_secrets(text, hard)
+        found = find_secrets(text, hard, lambda: ranks.value)
         if not found:
             return text
         parts, at = [], 0
