@@ -68,10 +68,6 @@ REASONS = ["missing_table", "no_grantees", "parse_error", "unknown_column", "not
 class Policy:
     policy_id: str
     filter_predicate: str
-    grantees: tuple[str, ...] = ()
-
-    def lists(self, principal: str) -> bool:
-        return principal in self.grantees
 
 
 @contextmanager
@@ -243,10 +239,12 @@ def grantee_pairs(in_force_on_table: DataFrame) -> DataFrame:
 
 
 def load_policies(in_force_on_table: DataFrame) -> list[Policy]:
-    """Policies in force on one table, brought to the driver to build row filters."""
-    rows = in_force_on_table.select("policy_id", "filter_predicate", "grantee_list").collect()
-    return sorted((Policy(r.policy_id, r.filter_predicate, tuple(g for g in (r.grantee_list or []) if g is not None))
-                   for r in rows), key=lambda p: p.policy_id)
+    """Policies in force on one table, brought to the driver to build row filters.
+
+    Their grantees stay in Spark, see :func:`grantee_pairs`.
+    """
+    rows = in_force_on_table.select("policy_id", "filter_predicate").collect()
+    return sorted((Policy(r.policy_id, r.filter_predicate) for r in rows), key=lambda p: p.policy_id)
 
 
 def predicate(text: str) -> Column:

@@ -346,7 +346,7 @@ def policy_impact(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEF
 
     def version(tag: str, on_fact: DataFrame):
         loaded = policies.load_policies(on_fact)
-        tagged = [policies.Policy(f"{tag}:{p.policy_id}", p.filter_predicate, p.grantees) for p in loaded]
+        tagged = [policies.Policy(f"{tag}:{p.policy_id}", p.filter_predicate) for p in loaded]
         if not loaded:
             pairs = readers.select(F.lit(f"{tag}:{policies.ALL_ROWS}").alias("policy_id"), "principal")
             return [policies.Policy(f"{tag}:{policies.ALL_ROWS}", "TRUE")], pairs

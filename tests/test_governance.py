@@ -323,3 +323,8 @@ def test_published_tables_read_as_a_principal(spark, sf_small, scratch):
     assert spark_rows(summary) == spark_rows(governance.rls_serving_view(spark, sf_small, "analyst-hq"))
     with pytest.raises(AccessDeniedError):
         governance.read_published(wh, sf_small, "nobody-at-all", *loading.FACT)
+
+
+def test_policies_are_loaded_without_their_grantees(spark):
+    in_force = spark.createDataFrame([("b", "TRUE"), ("a", "region IS NULL")], "policy_id string, filter_predicate string")
+    assert policies.load_policies(in_force) == [policies.Policy("a", "region IS NULL"), policies.Policy("b", "TRUE")]
