@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm import languages
+from custodia.llm.alignment import align_tokens
 from custodia.llm.chat import format_conversations, read_turns
 from custodia.llm.cover_tree import near_duplicate_vectors
 from custodia.llm.credentials import scan_secrets
+from custodia.llm.infill import fill_in_middle, restored
 from custodia.llm.minhash import near_duplicates
 from custodia.llm.mixing import mix_sources
 from custodia.llm.packing import pack_documents
@@ -24,6 +26,8 @@ from custodia.llm.url_rules import judge_urls
 from custodia.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 #: (host, path, verdict)
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -103,6 +107,21 @@ def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_scores(read_table(spark, source_dir, "embeddings"))
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document under two public tokenizers, aligned, with corpus-wide pair counts."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    return align_tokens(read_table(spark, source_dir, "documents"), *paths, keep_groups=False)
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of output and restored text."""
+    found = fill_in_middle(read_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
