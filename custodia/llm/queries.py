@@ -21,6 +21,7 @@ from custodia.llm.minhash import near_duplicates
 from custodia.llm.mixing import mix_sources
 from custodia.llm.packing import pack_documents
 from custodia.llm.pivot_search import top_scores
+from custodia.llm.repeats import remove_repeats
 from custodia.llm.scoring import score_documents
 from custodia.llm.url_rules import judge_urls
 from custodia.sources.tables import read_table
@@ -113,6 +114,14 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return align_tokens(read_table(spark, source_dir, "documents"), *paths, keep_groups=False)
 
 
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    found = remove_repeats(read_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document rearranged for fill-in-the-middle training, with digests of output and restored text."""
     found = fill_in_middle(read_table(spark, source_dir, "documents"))
