@@ -2,9 +2,9 @@
 
 Any two equal strings of ``width`` bytes hold the same anchor: the substring of fixed length with
 the smallest hash. Neighbouring strings with one anchor make up a passage. Passages whose anchor
-occurs once in the corpus repeat nothing and are left alone. Equal passages are merged, those with one anchor
-meet in a task, and the suffix order of their texts brings equal strings together. All but the
-first occurrence of a string are removed.
+occurs once in the corpus repeat nothing and are left alone. Equal texts and equal passages are
+merged. Passages with one anchor meet in a task, where the suffix order of their texts brings
+equal strings together. All but the first occurrence of a string are removed.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def anchored(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, n
 
     Of equal hashes the left-most counts, so that equal strings have their anchor at the same place.
     """
-    size = 2 * width // 5
+    size = width // 4
     powers, inverse = _powers(STRETCH + width)
     starts, counts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for begin in range(0, len(text) - width + 1, STRETCH):
@@ -71,15 +71,16 @@ def anchored(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
-    """(anchor, document) for every anchor of a text; twice for those that it holds again."""
+    """(anchor, document) for every anchor of a text; those that it holds again also with another document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for document, text in zip(batch.column("document").to_pylist(), batch.column("bytes")):
                 anchors, many = np.unique(anchored(text.as_py(), width)[2], return_counts=True)
-                found.append(np.repeat(anchors, np.minimum(many, 2)))
-                owners.append(np.full(len(found[-1]), document))
+                again = anchors[many > 1]
+                found += [anchors, again]
+                owners += [np.full(len(anchors), document), np.full(len(again), ~document)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(owners))],
                                              ["anchor", "document"])
 
@@ -188,12 +189,18 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD
     """
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes"))
-    keyed = keyed.withColumns({"place": F.coalesce("doc_id", F.lit(-(1 << 63))), "document": F.xxhash64("doc_id", "bytes")})
+    keyed = keyed.withColumns({"place": F.coalesce("doc_id", F.lit(-(1 << 63))), "document": F.xxhash64("bytes")})
+    texts = stored(keyed.select(F.unhex(F.md5("bytes")).alias("digest"), "place", "document", F.lit(0).cast("long").alias("start"),
+                                F.length("bytes").cast("long").alias("length")).where(F.col("length") >= width), "repeats")
+    originals = texts.groupBy("digest").agg(F.min(F.struct("place", "document", "start")).alias("first"))
 
     anchors = _anchors(keyed, width)
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = (anchors.groupBy("anchor").agg(F.min("document").alias("low"), F.max("document").alias("high"))
+                .where("low <> high").select("anchor"))
     wanted = anchors.join(repeated, "anchor", "left_semi").groupBy("document").agg(F.collect_set("anchor").alias("anchors"))
-    passages = stored(_passages(keyed.join(wanted, "document").select("place", "document", "bytes", "anchors"), width), "repeats")
+    wanted = originals.select("first.place", "first.document").join(wanted, "document")
+    passages = stored(_passages(keyed.join(wanted, ["place", "document"]).select("place", "document", "bytes", "anchors"), width),
+                      "repeats")
     distinct = stored(passages.groupBy("digest").agg(
         F.min(F.struct("place", "document", "start")).alias("first"), F.first("length").alias("length"),
         F.first("anchor").alias("anchor"), F.first("passage").alias("passage")), "repeats")
@@ -211,7 +218,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD
         (F.col("from") + F.col("offset")).alias("start"), F.lit(width).cast("long").alias("length"))
     alone = strings.groupBy("digest").agg(F.min(F.struct("place", "document", "start")).alias("first"))
 
-    found = _later(passages, distinct.select("digest", "first")).unionByName(within).unionByName(_later(strings, alone))
+    found = (_later(texts, originals).unionByName(_later(passages, distinct.select("digest", "first")))
+             .unionByName(within).unionByName(_later(strings, alone)))
     spans = found.groupBy("place", "document").agg(F.collect_list(F.struct("start", "length")).alias("found"))
     return keyed.join(spans, ["place", "document"], "left").select("doc_id", "bytes", "found").mapInArrow(
         _kept, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
