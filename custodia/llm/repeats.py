@@ -154,6 +154,17 @@ def _later(occurrences: DataFrame, first: DataFrame) -> DataFrame:
     return occurrences.join(first, "digest").where(own > F.col("first")).select("place", "document", "start", "length")
 
 
+def _one_by_one(passages: DataFrame, width: int) -> DataFrame:
+    """Strings in distinct ``passages`` that occur before, found by grouping all of them."""
+    strings = passages.select(
+        "first.place", "first.document", F.col("first.start").alias("from"), "passage",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - width)).alias("offset"))
+    strings = strings.select(
+        F.unhex(F.md5(F.substring("passage", F.col("offset").cast("int") + 1, F.lit(width)))).alias("digest"),
+        "place", "document", (F.col("from") + F.col("offset")).alias("start"), F.lit(width).cast("long").alias("length"))
+    return _later(strings, strings.groupBy("digest").agg(F.min(F.struct("place", "document", "start")).alias("first")))
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each text's spans and cut them out."""
     names = ["doc_id", "n_bytes", "spans", "kept"]
@@ -198,28 +209,22 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD
     repeated = (anchors.groupBy("anchor").agg(F.min("document").alias("low"), F.max("document").alias("high"))
                 .where("low <> high").select("anchor"))
     wanted = anchors.join(repeated, "anchor", "left_semi").groupBy("document").agg(F.collect_set("anchor").alias("anchors"))
-    wanted = originals.select("first.place", "first.document").join(wanted, "document")
+    wanted = stored(originals.select("first.place", "first.document").join(wanted, "document"), "repeats")
     passages = stored(_passages(keyed.join(wanted, ["place", "document"]).select("place", "document", "bytes", "anchors"), width),
                       "repeats")
     distinct = stored(passages.groupBy("digest").agg(
         F.min(F.struct("place", "document", "start")).alias("first"), F.first("length").alias("length"),
         F.first("anchor").alias("anchor"), F.first("passage").alias("passage")), "repeats")
 
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
+    crowded = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "repeats")
+    found = _later(texts, originals).unionByName(_later(passages, distinct.select("digest", "first")))
+    if not crowded.isEmpty():
+        found = found.unionByName(_one_by_one(distinct.join(crowded, "anchor", "left_semi"), width))
+        distinct = distinct.join(crowded, "anchor", "left_anti")
     sized = distinct.agg(F.sum("length")).first()[0] or 0
-    meeting = (distinct.join(crowded, "anchor", "left_anti").select("anchor", "first.*", "length", "passage")
+    meeting = (distinct.select("anchor", "first.*", "length", "passage")
                .repartition(max(1, -(-sized // (4 * shard_bytes))), "anchor").sortWithinPartitions("anchor"))
-    within = meeting.mapInArrow(lambda batches: _ordered_shards(batches, width, shard_bytes), _OCCURRENCE)
-    strings = distinct.join(crowded, "anchor", "left_semi").select(
-        "first.place", "first.document", F.col("first.start").alias("from"), "passage",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - width)).alias("offset"))
-    strings = strings.select(
-        F.unhex(F.md5(F.substring("passage", F.col("offset").cast("int") + 1, F.lit(width)))).alias("digest"), "place", "document",
-        (F.col("from") + F.col("offset")).alias("start"), F.lit(width).cast("long").alias("length"))
-    alone = strings.groupBy("digest").agg(F.min(F.struct("place", "document", "start")).alias("first"))
-
-    found = (_later(texts, originals).unionByName(_later(passages, distinct.select("digest", "first")))
-             .unionByName(within).unionByName(_later(strings, alone)))
-    spans = found.groupBy("place", "document").agg(F.collect_list(F.struct("start", "length")).alias("found"))
+    found = found.unionByName(meeting.mapInArrow(lambda batches: _ordered_shards(batches, width, shard_bytes), _OCCURRENCE))
+    spans = stored(found.groupBy("place", "document").agg(F.collect_list(F.struct("start", "length")).alias("found")), "repeats")
     return keyed.join(spans, ["place", "document"], "left").select("doc_id", "bytes", "found").mapInArrow(
         _kept, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
