@@ -21,3 +21,7 @@ class PolicyDefinitionError(ValueError):
     def __init__(self, reason: str, message: str):
         super().__init__(f"{reason}: {message}")
         self.reason = reason
+
+
+class QueryRefusedError(ValueError):
+    """A text is no plain SELECT over the warehouse's tables and views."""

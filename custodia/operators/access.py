@@ -137,6 +137,23 @@ def validate_requests(requests: DataFrame, principals: DataFrame, grants: DataFr
                           matches.alias("matches"))
 
 
+def unused_grants(requests: DataFrame, principals: DataFrame, grants: DataFrame, objects: DataFrame,
+                  since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Grants given before ``until`` that no allowed request used from ``since`` on.
+
+    A request uses the grants of its principal on its layer that exist by then. Whether one did is
+    seen from the latest allowed request of the period alone, so no range join is needed.
+    """
+    start, end = (F.lit(t).cast("timestamp") for t in (since, until))
+    held = merge_grants(None, grants).where(F.col("first_granted_at") < end)
+    used = (decide_requests(requests, principals, grants, objects)
+            .where((F.col("outcome") == "allowed") & (F.col("requested_at") >= start) & (F.col("requested_at") < end))
+            .groupBy("principal", "layer").agg(F.max("requested_at").alias("_last")))
+    serves = F.col("role").isin(READ_ROLES) & (F.col("_last") >= F.col("first_granted_at"))
+    return held.join(used, ["principal", "layer"], "left").where(~F.coalesce(serves, F.lit(False))) \
+        .select("principal", "layer", "role", "first_granted_at")
+
+
 def may_read(principals: DataFrame, grants: DataFrame, objects: DataFrame,
              principal: str, layer: str, obj: str) -> bool:
     """Whether ``principal`` may read ``layer.obj``; reads only the catalog tables."""

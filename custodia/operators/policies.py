@@ -59,6 +59,10 @@ STAGING_SCHEMA = StructType(_SALE_FIELDS + [
 TABLE_SCHEMAS = {"fact_ventas": FACT_SCHEMA, "stg_ventas": STAGING_SCHEMA}
 FACT_TABLE = ("dw_core", "fact_ventas")
 ALL_ROWS = "\u0000all"
+#: Most distinct values of a set of columns that are judged once and broadcast: a few MB.
+INDEXED_VALUES = 100_000
+#: Predicates that share one column of bits.
+MASK_BITS = 62
 
 # Rejection reasons, in the order they are checked.
 REASONS = ["missing_table", "no_grantees", "parse_error", "unknown_column", "not_boolean"]
@@ -269,22 +273,6 @@ def principal_filter(policies: list[Policy]) -> Column:
     return out
 
 
-def admitted(policies: list[Policy]) -> Column:
-    """Per row, the ids of the policies whose predicate is TRUE on it.
-
-    With no policy on the table every row carries a single marker that the
-    grantee mapping of :func:`visibility_pairs` gives to every principal.
-    """
-    if not policies:
-        return F.array(F.lit(ALL_ROWS))
-    named: dict[str, list[str]] = {}
-    for p in policies:
-        named.setdefault(p.filter_predicate, []).append(p.policy_id)
-    return F.flatten(F.array_compact(F.array(*[
-        F.when(predicate(text), F.array(*[F.lit(i) for i in ids])) for text, ids in named.items()
-    ])))
-
-
 def referenced_columns(predicate: str, columns: list[str]) -> frozenset[str]:
     """Columns a predicate may read: each column whose name occurs in the text as a word.
 
@@ -298,18 +286,52 @@ def referenced_columns(predicate: str, columns: list[str]) -> frozenset[str]:
     return frozenset(found)
 
 
-def admitted_totals(rows: DataFrame, policies: list[Policy], keys: list[str]) -> DataFrame:
+def _masks(texts: list[str], name: str) -> dict[str, Column]:
+    """Columns of bits: bit k of column j tells whether predicate ``texts[j * MASK_BITS + k]`` is TRUE."""
+    out = {}
+    for start in range(0, len(texts), MASK_BITS):
+        bits = [F.when(predicate(t), F.lit(1 << k)).otherwise(F.lit(0)).cast("long")
+                for k, t in enumerate(texts[start : start + MASK_BITS])]
+        out[f"{name}_{start // MASK_BITS}"] = sum(bits[1:], bits[0])
+    return out
+
+
+def admitted_totals(rows: DataFrame, policies: list[Policy], keys: list[str],
+                    indexed_values: int = INDEXED_VALUES) -> DataFrame:
     """Row count ``_n`` and value ``_s`` per combination of ``keys`` and admitting policies.
 
-    A predicate's value depends only on the columns it names. Rows are therefore
-    aggregated once by the keys and all columns that any policy names, and the
-    predicates are evaluated on the groups. ``_admitted`` lists the ids of the
-    policies whose predicate is TRUE.
+    Predicates are indexed by the columns they name. Each such set of columns has few distinct
+    values; its predicates are judged once per value, and every row looks its value up in that
+    small table while it is scanned. Sets with more than ``indexed_values`` values are judged row
+    by row instead. Only sums per combination are shuffled. ``_admitted`` lists the ids of the
+    policies that are TRUE, or a single marker for everybody where there is no policy.
     """
-    named = set().union(*[referenced_columns(p.filter_predicate, rows.columns) for p in policies])
-    finest = rows.groupBy(*sorted(named | set(keys))).agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
-    return finest.select(admitted(policies).alias("_admitted"), *keys, "_n", "_s").groupBy("_admitted", *keys).agg(
-        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+    named: dict[tuple[str, ...], dict[str, list[str]]] = {}
+    for p in policies:
+        columns = tuple(sorted(referenced_columns(p.filter_predicate, rows.columns)))
+        named.setdefault(columns, {}).setdefault(p.filter_predicate, []).append(p.policy_id)
+    sets = [c for c in named if c]
+    sizes = rows.agg(*[F.approx_count_distinct(F.struct(*c)) for c in sets]).first() if sets else []
+    many = {c: n > indexed_values for c, n in zip(sets, sizes)}
+
+    marked, decoded = rows, []
+    for i, (columns, texts) in enumerate(sorted(named.items())):
+        masks = _masks(list(texts), f"_m{i}")
+        if many.get(columns, True):
+            marked = marked.withColumns(masks)
+        else:
+            values = rows.select(*columns).distinct()
+            index = values.select(*[F.col(c).alias(f"_v{k}") for k, c in enumerate(columns)],
+                                  *[m.alias(name) for name, m in masks.items()])
+            same = [marked[c].eqNullSafe(index[f"_v{k}"]) for k, c in enumerate(columns)]
+            marked = marked.join(F.broadcast(index), same, "left").drop(*[f"_v{k}" for k in range(len(columns))])
+        for k, ids in enumerate(texts.values()):
+            bit = F.col(f"_m{i}_{k // MASK_BITS}").bitwiseAND(F.lit(1 << k % MASK_BITS).cast("long"))
+            decoded.append(F.when(bit != 0, F.array(*[F.lit(p) for p in ids])))
+    names = [c for c in marked.columns if c.startswith("_m") and c not in rows.columns]
+    groups = marked.groupBy(*names, *keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
+    admitted = F.flatten(F.array_compact(F.array(*decoded))) if policies else F.array(F.lit(ALL_ROWS))
+    return groups.select(admitted.alias("_admitted"), *keys, "_n", "_s")
 
 
 def visibility_pairs(policies: list[Policy], in_force_on_table: DataFrame,

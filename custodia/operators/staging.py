@@ -182,6 +182,40 @@ def latest_fact(merged: DataFrame) -> DataFrame:
     return merged.select(*SALE_COLUMNS, net_total().alias("total"))
 
 
+def preferred_spellings(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """(columna, valor, preferido) for every stored value that has a more usual spelling.
+
+    Of the spellings with one normal form, the one with most rows is preferred, ties to the
+    smallest by code point.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor")) for c in columns or DIMENSION_COLUMNS]))
+    counted = (sales.select(pairs.alias("p")).select("p.*").where(F.col("valor").isNotNull())
+               .groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("forma", normal_form(F.col("valor"))))
+    best = counted.groupBy("columna", "forma").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "valor"))["valor"].alias("preferido"))
+    return counted.join(best, ["columna", "forma"]).where("valor <> preferido").select("columna", "valor", "preferido")
+
+
+def clean_sales(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current versions of all sales, as (clean sales, quarantined sales with ``reason``).
+
+    An invalid current version goes to the quarantine; no earlier one takes its place.
+    """
+    judged = merge_latest(None, staged).withColumn("reason", quarantine_reason())
+    return judged.where("reason is null").select(*SALE_COLUMNS), judged.where("reason is not null")
+
+
+def respelt(sales: DataFrame, spellings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``sales`` with every value of ``columns`` in its preferred spelling."""
+    names, out = sales.columns, sales
+    for c in columns or DIMENSION_COLUMNS:
+        own = spellings.where(F.col("columna") == c).select(F.col("valor").alias(c), F.col("preferido").alias("_preferido"))
+        out = out.join(own, c, "left").withColumn(c, F.coalesce("_preferido", c)).drop("_preferido")
+    return out.select(*names)
+
+
 def quarantine_trend(staged: DataFrame) -> DataFrame:
     """Quarantined staged rows per UTC load day and reason, with the upload files involved.
 

@@ -29,6 +29,8 @@ from custodia.sources.tables import (
 FACT_LAYER, FACT_NAME = policies.FACT_TABLE
 SERVING_VIEW = ("dw_serving", "v_resumen_ventas")
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+REVIEW_START = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+REVIEW_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class Catalog:
@@ -53,6 +55,10 @@ class Catalog:
             self._in_force = policies.policies_in_force(self.definitions, self.objects).cache()
         return self._in_force
 
+    def use_policies(self, in_force: DataFrame) -> None:
+        """Take the policies in force from a stored table instead of judging the definitions again."""
+        self._in_force, self._fact = in_force, None
+
     def fact_policies(self) -> tuple[list[policies.Policy], DataFrame]:
         """Policies in force on the fact table, on the driver and as a DataFrame."""
         if self._fact is None:
@@ -204,25 +210,26 @@ def policy_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def row_security_comparison(spark: SparkSession, source_dir: str,
                             warehouse: Warehouse | None = None) -> DataFrame:
-    """Regional report per core reader over the rows that reader may see; written as a table.
+    """Regional report per core reader over the rows that reader may see; written as a table."""
+    wh = warehouse or Warehouse.fresh(spark)
+    on_fact = policies.on_table(policy_upsert(spark, source_dir, wh), FACT_LAYER, FACT_NAME)
+    c = Catalog(spark, source_dir)
+    readers = access.layer_readers(c.principals, c.grants, FACT_LAYER)
+    return wh.publish(GOVERNANCE, "row_security_report", regional_reports(governed_fact(spark, source_dir), on_fact, readers))
+
+
+def regional_reports(fact: DataFrame, on_fact: DataFrame, readers: DataFrame) -> DataFrame:
+    """One regional report over ``fact`` per principal in ``readers``, under the policies ``on_fact``.
 
     The fact rows are grouped once by (admitting policies, region); each
     group then reaches the readers its policies list, so the work grows
     with groups times readers, not with rows times readers.
     """
-    wh = warehouse or Warehouse.fresh(spark)
-    upserted = policy_upsert(spark, source_dir, wh)
-    c = Catalog(spark, source_dir)
-    on_fact = policies.on_table(upserted, FACT_LAYER, FACT_NAME)
     in_force = policies.load_policies(on_fact)
-    core = access.layer_readers(c.principals, c.grants, FACT_LAYER)
-    pairs = policies.visibility_pairs(in_force, on_fact, core)
-    fact = governed_fact(spark, source_dir)
-    groups = policies.admitted_totals(fact, in_force, ["region"])
-    seen = policies.per_principal(groups, pairs, ["region"])
-    report = seen.groupBy("principal", "region").agg(
+    pairs = policies.visibility_pairs(in_force, on_fact, readers)
+    seen = policies.per_principal(policies.admitted_totals(fact, in_force, ["region"]), pairs, ["region"])
+    return seen.groupBy("principal", "region").agg(
         F.sum("_n").cast("bigint").alias("filas"), F.sum("_s").cast("decimal(38,2)").alias("ventas"))
-    return wh.publish(GOVERNANCE, "row_security_report", report)
 
 
 def visible_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +330,13 @@ def governed_top_groups(spark: SparkSession, source_dir: str, principal: str = "
     return sales.top_groups(rls_serving_view(spark, source_dir, principal), k)
 
 
+def unused_grants(spark: SparkSession, source_dir: str, since: dt.datetime = REVIEW_START,
+                  until: dt.datetime = REVIEW_END) -> DataFrame:
+    """Grants that no allowed read probe used between two instants."""
+    c = Catalog(spark, source_dir)
+    return access.unused_grants(c.requests(), c.principals, c.grants, c.objects, since, until)
+
+
 def grant_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spans over which each principal held read or write access to each layer."""
     return access.grant_history(read_table(spark, source_dir, ACCESS_GRANTS))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from custodia.operators import approximate, insights, staging
+from custodia.operators import approximate, changes, insights, plausibility, staging
 from custodia.operators.sales import fact_rows
 from custodia.sources.tables import STAGED_SALES, read_table
 
@@ -71,3 +73,23 @@ def daily_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 28
 def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined staged rows per load day and reason."""
     return staging.quarantine_trend(_staged(spark, source_dir))
+
+
+FEED_START = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+FEED_END = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def fact_change_feed(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_START,
+                     until: dt.datetime = FEED_END) -> DataFrame:
+    """Inserts and updates that bring a copy of the latest sales from ``since`` to ``until``."""
+    return changes.fact_changes(_staged(spark, source_dir), since, until)
+
+
+def restated_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load day, the daily regional reports that late rows changed, with their new figures."""
+    return changes.restated_reports(_staged(spark, source_dir))
+
+
+def implausible_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantities and prices that look like typing errors."""
+    return plausibility.implausible_sales(_staged(spark, source_dir))

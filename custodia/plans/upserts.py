@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from custodia.operators import staging
+from custodia.operators import changes, staging
 from custodia.plans.warehouse import Layout, Warehouse
+from custodia.session import stored
 from custodia.sources.tables import STAGED_SALES, read_table
 
 LATEST_SALES = ("dw_core", "fact_ventas_latest")
+CLEAN_SALES = ("dw_core", "fact_ventas_clean")
+CLEAN_QUARANTINE = ("dw_core", "fact_ventas_quarantine")
+POSTINGS = ("dw_core", "asientos_mensuales")
 
 
 def merge_into_latest(wh: Warehouse, batch: DataFrame) -> DataFrame:
@@ -24,3 +29,23 @@ def fact_upsert_latest(spark: SparkSession, source_dir: str, warehouse: Warehous
     """Merge the staged sales; return each sale id's latest version with its exact total."""
     wh = warehouse or Warehouse.fresh(spark)
     return staging.latest_fact(merge_into_latest(wh, read_table(spark, source_dir, STAGED_SALES)))
+
+
+def clean_fact_build(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish one valid, uniformly spelt row per sale, and a quarantine of the others; return the clean table."""
+    wh = warehouse or Warehouse.fresh(spark)
+    clean, rejected = staging.clean_sales(read_table(spark, source_dir, STAGED_SALES))
+    wh.publish(*CLEAN_QUARANTINE, rejected)
+    clean = stored(clean, "clean")
+    return wh.publish(*CLEAN_SALES, staging.latest_fact(staging.respelt(clean, stored(staging.preferred_spellings(clean), "clean"))))
+
+
+def monthly_close(spark: SparkSession, source_dir: str, close_day: int = 6, warehouse: Warehouse | None = None) -> DataFrame:
+    """Post the monthly figures that are not posted yet; earlier closes stay as they are."""
+    wh = warehouse or Warehouse.fresh(spark)
+    postings = changes.monthly_postings(read_table(spark, source_dir, STAGED_SALES), close_day)
+    if wh.exists(*POSTINGS):
+        posted = wh.table(*POSTINGS)
+        last = posted.agg(F.max("cierre")).first()[0]
+        postings = posted.unionByName(postings.where(F.col("cierre") > last) if last else postings)
+    return wh.publish(*POSTINGS, postings)
