@@ -83,7 +83,9 @@ def read_turns(windows: DataFrame) -> DataFrame:
     """Per window, its new turns (role, text) and the text under its loss mask, all unescaped."""
     parts = F.split(F.substr("text", F.lit(1), F.length("text") - len(CLOSE)), CLOSE, -1)
     new = F.slice(parts, F.col("first_new") + 1, F.size(parts))
-    shape = r"(?s)^<turn>((?:[^\\\n]|\\.)*)\n(.*)$"
+    # The role ends at the first line feed behind an even number of backslashes. Spark's regular
+    # expressions recurse on repeated alternatives, so the pattern has none.
+    shape = r"(?s)^<turn>(.*?(?<!\\)(?:\\\\)*+)\n(.*)$"
     turns = F.transform(new, lambda p: F.struct(
         unescape(F.regexp_extract(p, shape, 1)).alias("role"), unescape(F.regexp_extract(p, shape, 2)).alias("text")))
     loss = F.transform("loss", lambda s: unescape(F.substr("text", s["start"] + 1, s["end"] - s["start"])))

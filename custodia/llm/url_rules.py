@@ -69,7 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     stack = rule_stack(rules)
 
     labels = F.reverse(F.split("host", r"\.", -1))
-    sites = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), "."))
+    # No rule fits a parent domain with more labels than the longest rule host has.
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
+    sites = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))), lambda n: F.array_join(F.slice(labels, 1, n), "."))
     # Addresses are dealt over as many sweeps as there are shuffle partitions, so that a site
     # with most of the pages fills them all; each sweep merges a copy of the rule ends.
     sweeps = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -146,3 +146,14 @@ def test_chat_digests(spark, sf_small):
     assert probe.n_turns == 2 and probe.loss_chars == len(text)
     assert probe.loss_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert probe.turns_sha256 == hashlib.sha256(f"user\n{text}\nassistant\n{text}\n".encode()).hexdigest()
+
+
+def test_very_long_roles_and_hosts(spark):
+    # Made-up roles and hosts of a million characters.
+    roles = ["r" * 1_000_000, "\\" * 1_000_000, "a\n" * 300_000]
+    turns = spark.createDataFrame([(1, n, role, "text") for n, role in enumerate(roles)], "conv_id long, turn int, role string, text string")
+    assert [t.role for w in read_turns(format_conversations(turns)).orderBy("window").collect() for t in w.turns] == roles
+    rules = spark.createDataFrame([("a.com", "/x", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 500_000 + "a.com/xy"), (2, "http://" + "b" * 1_000_000 + "/x")],
+                                  "page_id long, url string")
+    assert [r.verdict for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["block", "allow"]
