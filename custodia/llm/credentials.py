@@ -23,7 +23,9 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|code|phrase)?|pwd|secret|token|api[ _-]?key|credentials?)\b["']?"""
-                     r"""[ \t]*(?:[:=]|\bis\b)[ \t]*["']?([^\s"'<>,;]{6,})""")
+                     r"""[ \t]*(?:[:=]|\bis\b)[ \t]*(?:(["'])(\S+?)\1|["']?(\S+))""")
+#: What follows an unquoted value without belonging to it.
+BEHIND = re.compile(r"""(?:</[^<>\s]*>|[.,;:!?)\]}>"'])+\Z""")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Common words and names in passwords, most frequent first.
@@ -49,6 +51,18 @@ _PLAIN = str.maketrans("@4310$57!", "aaeiossti")
 _WALKS = [r for row in KEYBOARD_ROWS for r in (row, row[::-1])]
 
 
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value in a credential context.
+
+    A quoted value ends at its closing quote, any other one at white space, less the punctuation before it.
+    """
+    for m in CONTEXT.finditer(text):
+        if m[1]:
+            yield m.span(2)
+        elif value := BEHIND.sub("", m[3]):
+            yield m.start(3), m.start(3) + len(value)
+
+
 def _words(text: str | None) -> set[str]:
     """Words of a text in lower case, hyphenated ones also in parts, without those in possible credentials."""
 
@@ -57,7 +71,7 @@ def _words(text: str | None) -> set[str]:
         return found.union(*(w.split("-") for w in found if "-" in w))
 
     lower = (text or "").lower()
-    return parts(lower) - parts(" ".join(m[1] for m in CONTEXT.finditer(lower)))
+    return parts(lower) - parts(" ".join(lower[start:end] for start, end in _values(lower)))
 
 
 def word_ranks(docs: DataFrame) -> dict[str, int]:
@@ -164,13 +178,12 @@ def find_secrets(text: str | None, hard: float = HARD,
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found.sort()
     guessed, at, covered = [], 0, 0
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
+    for start, end in _values(text):
         while at < len(found) and found[at][0] <= start:
             covered = max(covered, found[at][2])
             at += 1
         # A pattern may stop inside a value; only one that covers it whole makes the guess needless.
-        if covered < end and guess_cost(m[1], hard, ranks()) >= hard:
+        if covered < end and guess_cost(text[start:end], hard, ranks()) >= hard:
             guessed.append((start, 3, end))
     return sorted(found + guessed)
 
