@@ -48,7 +48,7 @@ def anchored(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, n
 
     Of equal hashes the left-most counts, so that equal strings have their anchor at the same place.
     """
-    size = width // 4
+    size = width // 3
     powers, inverse = _powers(STRETCH + width)
     starts, counts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for begin in range(0, len(text) - width + 1, STRETCH):
