@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     keep[:-1] |= letter[1:]
     codes = codes[keep] * np.uint32(0x9E3779B1)
     if len(codes) < 3:
-        return np.empty(0, np.int64), np.empty(0)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     mixed = codes[:-2] ^ (codes[1:-1] * np.uint32(0x85EBCA6B)) ^ (codes[2:] * np.uint32(0xC2B2AE35))
     mixed ^= mixed >> np.uint32(15)
     buckets = (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(32 - BITS)
@@ -152,7 +153,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Rows of ``docs`` whose text is in one of the model's languages; the others hold no letter.
 
-    A model that has learnt no language tells nothing apart, and all rows stay.
+    A missing ``lang`` becomes the predicted language; one that is given stays. All other columns
+    stay as they are, and an empty table stays empty. A model that has learnt no language tells
+    nothing apart, and all rows stay.
     """
     if not model.names:
         return docs
@@ -160,7 +163,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value.predict(t.as_py())[0] != UNKNOWN for t in batch.column("text")]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            found = pa.array([shared.value.predict(t.as_py())[0] for t in batch.column("text")], pa.string())
+            at = batch.schema.get_field_index("lang")
+            if at >= 0:
+                field = batch.schema.field(at)
+                batch = batch.set_column(at, field, pc.fill_null(batch.column(at), found.cast(field.type)))
+            yield batch.filter(pc.not_equal(found, UNKNOWN))
 
     return docs.mapInArrow(kept, docs.schema)
