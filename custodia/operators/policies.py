@@ -365,3 +365,21 @@ def per_principal(groups: DataFrame, pairs: DataFrame, keys: list[str]) -> DataF
     exploded = groups.select("*", F.explode("_admitted").alias("policy_id"))
     joined = exploded.join(pairs, "policy_id").drop("policy_id")
     return joined.dropDuplicates(["_admitted", *keys, "principal"]).drop("_admitted")
+
+
+def redundant_entries(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(policy_id, principal) pairs that can go without the principal losing a row.
+
+    ``groups`` are rows counted per set of admitting policies. An entry is needed where it is the
+    only one that admits a group to its principal. Principals with the same policies are judged
+    once. ``filas`` counts the rows that the policy admits.
+    """
+    admits = groups.select("_admitted", F.explode("_admitted").alias("policy_id"), "_n")
+    filas = admits.groupBy("policy_id").agg(F.sum("_n").alias("filas"))
+    shared, views = shared_views(pairs)
+    reached = admits.join(shared, "policy_id").groupBy("_admitted", "principal").agg(
+        F.count(F.lit(1)).alias("ways"), F.min("policy_id").alias("policy_id"))
+    needed = reached.where("ways = 1").select("policy_id", "principal").distinct()
+    spare = shared.join(needed, ["policy_id", "principal"], "left_anti").withColumnRenamed("principal", "view")
+    return spare.join(views, "view").join(filas, "policy_id", "left").select(
+        "policy_id", "principal", F.coalesce("filas", F.lit(0)).cast("bigint").alias("filas"))

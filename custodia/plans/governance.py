@@ -208,6 +208,13 @@ def policy_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("_s").cast("decimal(38,2)").alias("ventas"))
 
 
+def redundant_policy_grants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy entries on the fact table that could be dropped without hiding a row from anyone."""
+    in_force, on_fact = Catalog(spark, source_dir).fact_policies()
+    groups = stored(policies.admitted_totals(governed_fact(spark, source_dir), in_force, []), "admitted")
+    return policies.redundant_entries(groups, policies.grantee_pairs(on_fact))
+
+
 def row_security_comparison(spark: SparkSession, source_dir: str,
                             warehouse: Warehouse | None = None) -> DataFrame:
     """Regional report per core reader over the rows that reader may see; written as a table."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.money import exact_mean_sql
-from custodia.operators import staging
+from custodia.operators import disclosure, staging
 from custodia.operators.sales import FACT_COLUMNS, SALE_COLUMNS, SUMMARY_KEYS, fact_rows
 from custodia.plans.warehouse import GOVERNANCE, Layout, Warehouse
 from custodia.session import stored
@@ -28,6 +28,7 @@ STAGING = ("dw_staging", "stg_ventas")
 CSV_QUARANTINE = ("dw_staging", "csv_quarantine")
 FACT = ("dw_core", "fact_ventas")
 SUMMARY_VIEW = ("dw_serving", "v_resumen_ventas")
+PROTECTED = ("dw_serving", "resumen_protegido")
 REFRESH_REPORT = (GOVERNANCE, "refresh_report")
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
@@ -155,6 +156,14 @@ def serving_view(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     return publish_serving(wh)
 
 
+def protected_summary(spark: SparkSession, source_dir: str, smallest: int = 10,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the summary for readers of aggregates only: no row reveals fewer than ``smallest`` sales."""
+    wh = _warehouse(spark, warehouse)
+    fact = fact_rows(read_table(spark, source_dir, STAGED_SALES))
+    return wh.publish(*PROTECTED, disclosure.protected_summary(fact, smallest, lambda df: stored(df, "protected")))
+
+
 def table_report(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
     """Row count, partition column and cluster columns of published tables."""
     parts = []

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodia.operators import approximate, changes, insights, plausibility, staging
+from custodia.operators import alerts, approximate, changes, insights, plausibility, staging
 from custodia.operators.sales import fact_rows
 from custodia.sources.tables import STAGED_SALES, read_table
 
@@ -93,3 +93,8 @@ def restated_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def implausible_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantities and prices that look like typing errors."""
     return plausibility.implausible_sales(_staged(spark, source_dir))
+
+
+def sales_day_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region days with missing, doubled or otherwise unusual sales, to check before reports go out."""
+    return alerts.sales_day_alerts(_staged(spark, source_dir))

@@ -197,6 +197,34 @@ def test_visible_row_counts_brute_force(spark, brute):
         assert filas == cache[key], key
 
 
+def test_redundant_entries_brute_force(spark, brute):
+    src, con, _, _ = brute
+    catalog = governance.Catalog(spark, src)
+    on_fact = policies.on_table(catalog.in_force(), "dw_core", "fact_ventas").collect()
+    expected, seen = set(), {}
+    for p in on_fact:
+        for principal in {g for g in p.grantee_list if g is not None}:
+            others = " OR ".join(sorted(f"({q.filter_predicate})" for q in on_fact
+                                        if q.policy_id != p.policy_id and principal in q.grantee_list)) or "FALSE"
+            key = (p.policy_id, others)
+            if key not in seen:
+                seen[key] = con.execute(f"SELECT count(*), count(*) FILTER (NOT coalesce({others}, FALSE)) FROM fact "
+                                        f"WHERE {p.filter_predicate}").fetchone()
+            if seen[key][1] == 0:
+                expected.add((p.policy_id, principal, seen[key][0]))
+    assert {tuple(r) for r in governance.redundant_policy_grants(spark, src).collect()} == expected
+
+
+def test_redundant_entries_cover_each_other(spark):
+    # Rows counted per admitting policies: r's rows are covered by p or q together, z admits none.
+    groups = spark.createDataFrame([(["p"], 5), (["p", "r"], 3), (["q", "r"], 2), (["q"], 1), ([], 9), (["t", "u"], 4)],
+                                   "_admitted array<string>, _n bigint")
+    pairs = spark.createDataFrame([(p, "ana") for p in "pqrztu"] + [(p, "bea") for p in "pr"] + [("t", "carla")],
+                                  "policy_id string, principal string")
+    assert {tuple(r) for r in policies.redundant_entries(groups, pairs).collect()} == {
+        ("r", "ana", 5), ("z", "ana", 0), ("t", "ana", 4), ("u", "ana", 4)}
+
+
 def test_policy_coverage_brute_force(spark, brute):
     src, con, where, core = brute
     catalog = governance.Catalog(spark, src)
