@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _normal_form(value: str | None) -> str | None:
+def normalized(value: str | None) -> str | None:
+    """The normal form of one value, see :func:`normal_form`."""
     if value is None:
         return None
     return unicodedata.normalize("NFC", value).strip().lower()
@@ -18,7 +19,7 @@ def _normal_form(value: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _normal_form_udf(values: pd.Series) -> pd.Series:
-    return values.map(_normal_form, na_action="ignore")
+    return values.map(normalized, na_action="ignore")
 
 
 def normal_form(column: Column) -> Column:

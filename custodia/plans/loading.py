@@ -236,26 +236,14 @@ def on_days_of(df: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> None:
-    """Rewrite, in place, only the day partitions of the fact table that ``batch`` touches.
+    """Add ``batch`` to the fact table, rewriting only the day partitions that it touches.
 
-    The new content of a touched day is its current rows plus the batch's
-    rows. It is first written to a staging folder, so the rewrite never reads
-    the files it replaces, then moved in with dynamic partition overwrite;
-    other days' files are left as they are.
+    A touched day gets its current rows plus the batch's in a new folder; other days keep their
+    files. Readers see the old days until all new ones are complete.
     """
-    spark = wh.spark
-    path = wh.current_path(*FACT)
-    kept = on_days_of(wh.table(*FACT), batch)
-    incoming = fact_rows(batch, F.current_timestamp(), with_processed_at=True)
-    stage_path = f"{wh.root}/_staging/{FACT[1]}-{int(_now().timestamp() * 1000)}"
-    kept.unionByName(incoming).write.mode("errorifexists").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    staged.select(*[c for c in staged.columns if c != "fecha"], "fecha") \
-        .repartitionByRange("fecha", "region", "id_venta") \
-        .sortWithinPartitions(F.col("fecha").asc_nulls_first(), F.col("region").asc_nulls_first()) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(path)
-    spark.catalog.refreshByPath(path)
-    wh.register_new_partitions(*FACT)
+    incoming = fact_rows(batch, _now(), with_processed_at=True)
+    rows = on_days_of(wh.table(*FACT), batch).unionByName(incoming)
+    wh.replace_days(*FACT, rows, batch.select("fecha"))
 
 
 def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
@@ -273,13 +261,12 @@ def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff:
     return on_days_of(wh.table(*FACT), late).groupBy("fecha").agg(F.count(F.lit(1)).alias("filas"))
 
 
-def partition_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files of a day-partitioned table: (fecha, file path, bytes), listed by Spark."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        .load(path).select("fecha", "path", "length")
-    )
-    return files.select(F.col("fecha").cast("date").alias("fecha"), "path", "length")
+def partition_files(wh: Warehouse) -> DataFrame:
+    """Data files of the fact table: (fecha, file path, bytes), listed by Spark."""
+    files = wh.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
+        .load(list(wh.partition_folders(*FACT).values()) or wh.current_path(*FACT))
+    day = F.regexp_extract("path", "/fecha=([^/]+)/[^/]+$", 1)
+    return files.select(F.try_to_date(day, "yyyy-MM-dd").alias("fecha"), "path", "length")
 
 
 def compact(wh: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
@@ -290,9 +277,7 @@ def compact(wh: Warehouse, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFram
     large day spreads over several tasks. The result is published as a new
     version: readers see the old files or the new ones, never both.
     """
-    spark = wh.spark
-    path = wh.current_path(*FACT)
-    sizes = partition_files(spark, path).groupBy("fecha").agg(F.sum("length").alias("_bytes"))
+    sizes = partition_files(wh).groupBy("fecha").agg(F.sum("length").alias("_bytes"))
     budget = sizes.select("fecha", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes)))
                           .cast("int").alias("_files"))
     table = wh.table(*FACT)

@@ -4,7 +4,7 @@ Every publish writes a new version folder under the warehouse root and only
 then points the stable name ``layer.table`` at it with ``CREATE OR REPLACE
 VIEW``. Readers therefore see the old or the new version, never a mix; a
 failed write leaves the previous version readable; and a table can be
-rebuilt from itself. Older versions are kept for the operator to retire.
+rebuilt from itself. Older versions are kept until they are retired.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ PARTITION_PROP = "custodia.partition_field"
 CLUSTER_PROP = "custodia.clustering_fields"
 VERSION_PROP = "custodia.version_path"
 VERSION_TABLE_PROP = "custodia.version_table"
+#: How a null value is spelt in the name of its partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: Partition column of tables that streams append to; their views leave it out.
 BATCH = "_lote"
 
@@ -51,6 +54,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -66,8 +70,9 @@ class Warehouse:
         return f"{_quote(layer)}.{_quote(table)}"
 
     def version_path(self, layer: str, table: str) -> str:
-        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-        return f"{self.root}/{layer}/{table}/v{stamp}"
+        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+        self._written.add(version)
+        return f"{self.root}/{layer}/{table}/{version}"
 
     def write_version(self, df: DataFrame, path: str, layout: Layout = Layout()) -> None:
         """Write one immutable version folder with the given layout.
@@ -92,13 +97,14 @@ class Warehouse:
         writer.parquet(path)
 
     def point(self, layer: str, table: str, path: str, df_columns: list[str], types: dict[str, str],
-              layout: Layout = Layout()) -> None:
+              layout: Layout = Layout(), kept: dict[str | None, str] | None = None) -> None:
         """Point ``layer.table`` at a written version, restoring column order and types.
 
         The version is registered as a catalog table over its folder, with its
         day partitions recorded in the catalog, so reads take the schema and
         the partition list from the catalog instead of inferring and listing
-        them each time; the stable name is a view over that table.
+        them each time; the stable name is a view over that table. ``kept`` names further
+        partitions that stay in the folders of earlier versions.
         """
         version = f"{table}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}"
         data_cols = [c for c in df_columns if c not in layout.partition_by]
@@ -111,6 +117,11 @@ class Warehouse:
         )
         if layout.partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(layer, version)} RECOVER PARTITIONS")
+        if kept:
+            column = _quote(layout.partition_by[0])
+            parts = " ".join(f"PARTITION ({column} = {'NULL' if value is None else _literal(value)}) LOCATION {_literal(folder)}"
+                             for value, folder in kept.items())
+            self.spark.sql(f"ALTER TABLE {self.name(layer, version)} ADD {parts}")
         props = {VERSION_PROP: path, VERSION_TABLE_PROP: version}
         if layout.partition_by:
             props[PARTITION_PROP] = ",".join(layout.partition_by)
@@ -123,12 +134,55 @@ class Warehouse:
             f"SELECT {select} FROM {self.name(layer, version)}"
         )
 
-    def register_new_partitions(self, layer: str, table: str) -> None:
-        """Record partitions written in place into the current version and drop stale file listings."""
-        version = self.properties(layer, table).get(VERSION_TABLE_PROP)
-        if version:
-            self.spark.sql(f"ALTER TABLE {self.name(layer, version)} RECOVER PARTITIONS")
-            self.spark.sql(f"REFRESH TABLE {self.name(layer, version)}")
+    def partition_folders(self, layer: str, table: str) -> dict[str | None, str]:
+        """Folder of each partition of a table with one partition column; a null value's key is None."""
+        folders = self._folders(layer, self.properties(layer, table)[VERSION_TABLE_PROP])
+        values = {f: f.rsplit("/", 1)[1].split("=", 1)[1] for f in folders}
+        return {None if v == NULL_PARTITION else v: f for f, v in values.items()}
+
+    def _folders(self, layer: str, version: str) -> set[str]:
+        """Folders that hold the data files of one version."""
+        return {unquote(f).rsplit("/", 1)[0] for f in self.spark.table(self.name(layer, version)).inputFiles()}
+
+    def retire_versions(self, layer: str, table: str) -> list[str]:
+        """Drop all older versions of ``layer.table``, with the files that only they use.
+
+        Files are deleted only if this object wrote them. The folders that earlier runs wrote are
+        returned, for the operator to delete.
+        """
+        current = self.properties(layer, table)[VERSION_TABLE_PROP]
+        used, left = self._folders(layer, current), set()
+        names = [r.tableName for r in self.spark.sql(f"SHOW TABLES IN {_quote(layer)}").collect()]
+        for version in names:
+            if not version.startswith(f"{table}__v") or version == current:
+                continue
+            folders = self._folders(layer, version)
+            if not all(urlsplit(f).path.startswith(urlsplit(self.root).path + "/") for f in folders):
+                continue  # another warehouse's table of the same name
+            self.spark.sql(f"DROP TABLE {self.name(layer, version)}")
+            left |= folders - used
+        for folder in [f for f in left if self._written & set(f.split("/"))]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            left.remove(folder)
+        return sorted(left)
+
+    def replace_days(self, layer: str, table: str, rows: DataFrame, days: DataFrame) -> DataFrame:
+        """Publish a version of a day-partitioned table that holds ``rows`` on ``days`` and is unchanged elsewhere.
+
+        Only the new rows are written. The other days' partitions point at the files that they
+        have, so the work grows with the days that change. Readers see the old version until the
+        new one is complete. ``days`` has one column; the days, not the rows, reach the driver.
+        """
+        names, column = self.table(layer, table).columns, self.layout_of(layer, table)
+        layout = Layout(partition_by=(column[0],), cluster_by=tuple(column[1]))
+        changed = {None if r[0] is None else str(r[0]) for r in days.distinct().collect()}
+        kept = {v: f for v, f in self.partition_folders(layer, table).items() if v not in changed}
+        path = self.version_path(layer, table)
+        self.write_version(rows.select(*names), path, layout)
+        types = {f.name: f.dataType.simpleString() for f in self.table(layer, table).schema.fields}
+        self.point(layer, table, path, names, types, layout, kept)
+        return self.table(layer, table)
 
     def publish(self, layer: str, table: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Write ``df`` as a new version of ``layer.table`` and switch readers to it."""

@@ -255,16 +255,16 @@ def test_late_rows_rewrite_only_touched_days(spark, data_root, scratch):
     staged = spark.read.parquet(f"{src}/ventas_stage.parquet")
     cutoff = loading.DEFAULT_CUTOFF
     loading.publish_fact(wh, staged.where(F.col("_cargado_at") < F.lit(cutoff)))
-    path = wh.current_path("dw_core", "fact_ventas").replace("file:", "")
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
+    before = {r.path: r.fecha for r in loading.partition_files(wh).collect()}
+    old = wh.spark.read.parquet(wh.current_path("dw_core", "fact_ventas"))
+    held = old.count()
     late = staged.where(F.col("_cargado_at") >= F.lit(cutoff))
-    days = [r.fecha for r in late.select("fecha").distinct().collect()]
+    touched = {r.fecha for r in late.select("fecha").distinct().collect()}
     loading.overwrite_partitions(wh, late)
-    touched = {f"fecha={d}" if d else "fecha=__HIVE_DEFAULT_PARTITION__" for d in days}
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
-    for d, files in before.items():
-        if d not in touched:
-            assert after[d] == files
+    after = {r.path: r.fecha for r in loading.partition_files(wh).collect()}
+    assert {p for p, d in before.items() if d not in touched} == {p for p, d in after.items() if d not in touched} != set()
+    assert not {p for p, d in before.items() if d in touched} & set(after)
+    assert old.count() == held  # readers of the old version are undisturbed
     full = staged.select(*SALE_COLUMNS)
     assert spark_rows(wh.table("dw_core", "fact_ventas").select(*SALE_COLUMNS)) == spark_rows(full)
 
@@ -277,10 +277,10 @@ def test_compaction_keeps_rows_and_bounds_files(spark, data_root, scratch):
     loading.publish_fact(wh, staged, layout=Layout(partition_by=("fecha",), cluster_by=("region",), partitions=32))
     before = spark_rows(wh.table("dw_core", "fact_ventas"))
     target = 4096
-    sizes = {r.fecha: r.b for r in loading.partition_files(spark, wh.current_path("dw_core", "fact_ventas"))
+    sizes = {r.fecha: r.b for r in loading.partition_files(wh)
              .groupBy("fecha").agg(F.sum("length").alias("b")).collect()}
     loading.compact(wh, target)
-    files = {r.fecha: r.n for r in loading.partition_files(spark, wh.current_path("dw_core", "fact_ventas"))
+    files = {r.fecha: r.n for r in loading.partition_files(wh)
              .groupBy("fecha").agg(F.count(F.lit(1)).alias("n")).collect()}
     for day, n in files.items():
         assert n <= loading.file_budget(sizes[day], target)
