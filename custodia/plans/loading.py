@@ -243,7 +243,7 @@ def overwrite_partitions(wh: Warehouse, batch: DataFrame) -> None:
     """
     incoming = fact_rows(batch, _now(), with_processed_at=True)
     rows = on_days_of(wh.table(*FACT), batch).unionByName(incoming)
-    wh.replace_days(*FACT, rows, batch.select("fecha"))
+    wh.replace_partitions(*FACT, rows, batch.select("fecha"))
 
 
 def partition_overwrite_late_rows(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,

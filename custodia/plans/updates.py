@@ -49,9 +49,9 @@ def add_uploads(wh: Warehouse, lines: DataFrame, since: dt.datetime, until: dt.d
 
     report = wh.publish(*UPDATE_REPORT, _figures(loading.on_days_of(staged, days), loading.on_days_of(moved, days)))
     stamp = processed_at or dt.datetime.now(dt.timezone.utc)
-    wh.replace_days(*FACT, fact_rows(loading.on_days_of(current, days), stamp, with_processed_at=True), days)
+    wh.replace_partitions(*FACT, fact_rows(loading.on_days_of(current, days), stamp, with_processed_at=True), days)
     loading.publish_serving(wh)
-    wh.replace_days(*STAGING, loading.on_days_of(current, moved), moved.select("fecha"))
+    wh.replace_partitions(*STAGING, loading.on_days_of(current, moved), moved.select("fecha"))
     wh.publish(*loading.REFRESH_REPORT, loading.table_report(wh, [STAGING, FACT]))
     return report
 
@@ -100,7 +100,7 @@ def erase_seller(wh: Warehouse, seller: str, alias: str) -> tuple[DataFrame, lis
         theirs = stored(rows.join(spellings, "vendedor", "left_semi").select(*rows.columns).withColumn("vendedor", F.lit(alias)), "erased")
         if not theirs.isEmpty():
             others = loading.on_days_of(rows, theirs).join(spellings, "vendedor", "left_anti").select(*rows.columns)
-            wh.replace_days(*table, theirs.unionByName(others), theirs.select("fecha"))
+            wh.replace_partitions(*table, theirs.unionByName(others), theirs.select("fecha"))
         spellings.unpersist()
         left += wh.retire_versions(*table)
         changed = theirs if table == FACT else changed

@@ -167,16 +167,17 @@ class Warehouse:
             left.remove(folder)
         return sorted(left)
 
-    def replace_days(self, layer: str, table: str, rows: DataFrame, days: DataFrame) -> DataFrame:
-        """Publish a version of a day-partitioned table that holds ``rows`` on ``days`` and is unchanged elsewhere.
+    def replace_partitions(self, layer: str, table: str, rows: DataFrame, values: DataFrame) -> DataFrame:
+        """Publish a version that holds ``rows`` in the partitions in ``values`` and is unchanged elsewhere.
 
-        Only the new rows are written. The other days' partitions point at the files that they
-        have, so the work grows with the days that change. Readers see the old version until the
-        new one is complete. ``days`` has one column; the days, not the rows, reach the driver.
+        For tables with one partition column, such as the sale day. Only the new rows are written;
+        other partitions point at the files that they have, so the work grows with what changes.
+        Readers see the old version until the new one is complete. ``values`` has one column; its
+        distinct values reach the driver, no rows.
         """
         names, column = self.table(layer, table).columns, self.layout_of(layer, table)
         layout = Layout(partition_by=(column[0],), cluster_by=tuple(column[1]))
-        changed = {None if r[0] is None else str(r[0]) for r in days.distinct().collect()}
+        changed = {None if r[0] is None else str(r[0]) for r in values.distinct().collect()}
         kept = {v: f for v, f in self.partition_folders(layer, table).items() if v not in changed}
         path = self.version_path(layer, table)
         self.write_version(rows.select(*names), path, layout)

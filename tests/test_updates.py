@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.text import normalized
 from custodia.operators.sales import FACT_COLUMNS, SALE_COLUMNS
-from custodia.plans import loading, updates
+from custodia.plans import loading, updates, upserts
 from custodia.plans.warehouse import Warehouse
 from tests.compare import spark_rows
 from tests.csv_brute import HEADER
@@ -131,6 +131,20 @@ def test_erased_seller_is_gone_from_tables_and_files(spark, sf_small, scratch):
     assert normalized(name) not in {normalized(r[0]) for r in sellers} and alias in {r[0] for r in sellers}
 
 
+def test_small_batches_leave_other_id_ranges_alone(spark, sf_small, scratch):
+    staged = spark.read.parquet(f"{sf_small}/ventas_stage.parquet")
+    whole = spark_rows(upserts.fact_upsert_latest(spark, sf_small, Warehouse(spark, f"{scratch}/whole")))
+    wh = Warehouse(spark, f"{scratch}/steps")
+    last = F.col("id_venta") >= 4_000_013_000
+    upserts.merge_into_latest(wh, staged.where(~last | (F.col("_cargado_at") < "2023-01-01")), 1000)
+    files = wh.partition_folders(*upserts.LATEST_SALES)
+    for _ in range(2):
+        upserts.merge_into_latest(wh, staged.where(last), 1000)
+        now = wh.partition_folders(*upserts.LATEST_SALES)
+        assert {r for r in now if now[r] != files.get(r)} == {"4000013", "4000014"} and len(now) == 15
+        assert spark_rows(wh.table(*upserts.LATEST_SALES).select(*FACT_COLUMNS)) == whole
+
+
 def test_only_whole_fields_are_replaced(spark):
     # Made-up lines: quoted, padded and decomposed spellings, a longer name, a mark and a line end.
     texts = ["﻿José Gil,x\r", '1,"José Gil"," josé GIL ",José Gil Paz,"a, José Gil",José Gil\r', "2,,Ana"]
