@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     end is cut to the words that still fit. Key ranges are summed first and their prefix sums
     added to those within each range, so no task holds a whole source.
 
-    Returns doc_id, key, size, source_size, target and taken; taken // size is the number of whole
+    Returns doc_id, source, key, size, source_size, target and taken; taken // size is the number of whole
     copies, and the remainder that of leading words of one more. Null texts have size 0; a null
     source is a source of its own; repeated rows are documents of their own; further columns are
     ignored. The result depends on the rows and the seed only.
@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     return (
         rows.withColumn("from", F.col("range_from") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .withColumn("whole", whole)
-        .select("doc_id", "key", "size", "source_size", "target",
+        .select("doc_id", "source", "key", "size", "source_size", "target",
                 (F.col("whole") * F.col("size") + F.least(F.col("size"), F.greatest(F.lit(0), rest - F.col("from"))))
                 .cast("long").alias("taken"))
     )
@@ -98,9 +98,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     whole share evenly what the mix takes of them; documents without words are not in the mix.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    plan = (mix_sources(docs, seed, **shares).where("taken > 0").groupBy("key")
+    plan = (mix_sources(docs, seed, **shares).where("taken > 0").groupBy("key", "source")
             .agg(F.max("size").alias("mix_size"), F.floor(F.sum("taken") / F.count("*")).alias("mix_taken"))
-            .withColumnRenamed("key", "mix_key"))
+            .withColumnsRenamed({"key": "mix_key", "source": "mix_source"}))
 
     def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +112,8 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
             texts = [_leading_words(t, int(n)) for t, n in zip(part.column(at).to_pylist(), (taken % size)[cut])]
             yield part.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
 
-    return (docs.withColumn("mix_key", key).join(plan, "mix_key").drop("mix_key")
+    taken = (key == F.col("mix_key")) & F.col("source").eqNullSafe(F.col("mix_source"))
+    return (docs.join(plan, taken).drop("mix_key", "mix_source")
             .mapInArrow(repeat, docs.schema))
 
 

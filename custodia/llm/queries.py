@@ -50,7 +50,7 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix weighted 5, 2, 1 by source takes from each document."""
-    return mix_sources(read_table(spark, source_dir, "documents")).drop("key")
+    return mix_sources(read_table(spark, source_dir, "documents")).drop("key", "source")
 
 
 def chat_windows(spark: SparkSession, source_dir: str) -> DataFrame:

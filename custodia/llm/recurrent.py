@@ -95,22 +95,22 @@ class GatedModel:
         """One pass of Adam over the texts; returns the number of tokens learnt from."""
         tokens = 0
         first, second, count = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
-        for targets, before, keep in _streams(texts, self.classes):
+        for targets, before, keep, real in _streams(texts, self.classes):
             state = np.zeros((targets.shape[1], HIDDEN), np.float32)
             for at in range(0, len(targets), STEPS):
                 rows = slice(at, at + STEPS)
-                gradient, state = self._gradient(before[rows], targets[rows], keep[rows], state)
+                gradient, state = self._gradient(before[rows], targets[rows], keep[rows], real[rows], state)
                 count += 1
                 first += 0.1 * (gradient - first)
                 second += 0.01 * (gradient * gradient - second)
                 step = (first / (1 - 0.9**count)) / (np.sqrt(second / (1 - 0.99**count)) + 1e-6)
                 self.flat -= np.float32(RATE / (1 + count / 500)) * step
-            tokens += targets.size
+            tokens += int(real.sum())
         return tokens
 
     def _gradient(self, before: np.ndarray, targets: np.ndarray, keep: np.ndarray,
-                  state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient of the mean loss over one window, by backpropagation through its steps."""
+                  real: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient of the ``real`` tokens' mean loss over one window, by backpropagation through its steps."""
         n, steps, width = HIDDEN, len(targets), targets.shape[1]
         states, saved = np.empty((steps, width, n), np.float32), []
         for t in range(steps):
@@ -121,7 +121,7 @@ class GatedModel:
         flat_states, flat_targets = states.reshape(-1, n), targets.reshape(-1)
         error = np.exp(self._log_shares(flat_states))
         error[np.arange(len(error)), flat_targets] -= 1
-        error /= len(error)
+        error *= real.reshape(-1, 1) / max(1, real.sum())
         gradient = np.zeros_like(self.flat)
         self._get("wo", gradient)[:] = flat_states.T @ error
         self._get("bo", gradient)[:] = error.sum(axis=0)
@@ -148,7 +148,10 @@ class GatedModel:
 
 
 def _streams(texts: Iterator[np.ndarray], start: int, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
-    """Texts laid end to end and cut into equal streams: (targets, inputs, state kept) by step."""
+    """Texts laid end to end and cut into equal streams: (targets, inputs, state kept, real token) by step.
+
+    The last stream is filled up with tokens that are not real.
+    """
 
     def cut(held: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         targets = np.concatenate(held).astype(np.int64)
@@ -158,9 +161,9 @@ def _streams(texts: Iterator[np.ndarray], start: int, most: int = 1 << 20) -> It
         keep = np.ones(len(targets), np.float32)
         keep[opening] = 0
         width = max(1, min(STREAMS, len(targets) // STEPS))
-        long = len(targets) // width
-        # What does not fill a row of streams is at most one step of them.
-        return tuple(x[: long * width].reshape(width, long).T for x in (targets, before, keep))
+        fill = -len(targets) % width
+        return tuple(np.concatenate([x, np.zeros(fill, x.dtype)]).reshape(width, -1).T
+                     for x in (targets, before, keep, np.ones(len(targets), np.float32)))
 
     held, size = [], 0
     for text in texts:
