@@ -12,13 +12,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.llm.storage import stored
+
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -35,7 +38,7 @@ COMMON_WORDS = ("password pass admin welcome login master letmein secret user te
 #: What prose says of credentials, for corpora too small to teach it.
 ABOUT_CREDENTIALS = ("required incorrect invalid correct wrong missing expired optional needed changed stored encrypted "
                      "hashed protected unknown case-sensitive").split()
-#: Most widespread words of a corpus, broadcast as the dictionary: a few MB.
+#: Most widespread words of a corpus, broadcast as the dictionary: a few MB. Others are looked up by joins.
 DICTIONARY = 1 << 17
 LONGEST_WORD = 32
 WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
@@ -74,11 +77,10 @@ def _words(text: str | None) -> set[str]:
     return parts(lower) - parts(" ".join(lower[start:end] for start, end in _values(lower)))
 
 
-def word_ranks(docs: DataFrame) -> dict[str, int]:
-    """Rank of the most widespread words, by the number of texts in ``docs`` (text) that hold them.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Words of at least two texts in ``docs`` (text), and the number of texts that hold them: (word, n).
 
-    A word of a single text may be a secret itself and gets no rank. Common words in passwords
-    keep their own rank where it is better.
+    A word of a single text may be a secret itself, so it is left out.
     """
 
     def table(totals: Counter[str]) -> pa.RecordBatch:
@@ -95,9 +97,16 @@ def word_ranks(docs: DataFrame) -> dict[str, int]:
                     totals.clear()
         yield table(totals)
 
-    top = (docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
-           .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-           .orderBy(F.desc("n"), "word").limit(DICTIONARY).toArrow())
+    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+
+
+def word_ranks(counts: DataFrame) -> dict[str, int]:
+    """Rank of the most widespread words in ``counts`` (word, n).
+
+    Common words in passwords keep their own rank where it is better.
+    """
+    top = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).toArrow()
     ranks = {w: i + 1 for i, w in enumerate(top.column("word").to_pylist())}
     return ranks | {w: min(rank, ranks.get(w, rank)) for w, rank in _RANK.items()}
 
@@ -192,35 +201,93 @@ def _spelt(found: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in found)
 
 
+def _parts(value: str, ranks: dict[str, int]) -> set[str]:
+    """Runs of letters within a value that could be words, but are not among ``ranks``."""
+    lower = value.lower()
+    return {part for text in {lower, lower.translate(_PLAIN)} for run in WORD.findall(text)
+            for start in range(len(run) - 1) for end in range(start + 2, min(len(run), start + LONGEST_WORD) + 1)
+            if (part := run[start:end]) not in ranks}
+
+
+def _with_dictionary(docs: DataFrame, hard: float) -> tuple[DataFrame, Broadcast[dict[str, int]]]:
+    """``docs`` with the rarer words that each text needs as a last column, and the broadcast dictionary.
+
+    The broadcast holds the most widespread words only. Values that look hard to guess by it are looked
+    up in the counts of all words, so a rare language's prose is judged like any other.
+    """
+    counts = stored(word_counts(docs), "secrets")
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(counts))
+
+    def doubt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, words = [], []
+            for key, text in zip(batch.column("key"), batch.column("text")):
+                text = text.as_py()
+                if text and next(_values(text), None):
+                    values = [text[start:end] for start, kind, end in find_secrets(text, hard, lambda: ranks.value) if kind == 3]
+                    if parts := set().union(*(_parts(v, ranks.value) for v in values)):
+                        keys.append(key.as_py())
+                        words.append(sorted(parts))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(words, pa.list_(pa.string()))],
+                                             ["key", "words"])
+
+    text = F.col("text").cast("string")
+    doubted = stored(docs.select(F.md5(text).alias("key"), text.alias("text")).mapInArrow(doubt, "key string, words array<string>")
+                     .dropDuplicates(["key"]), "secrets").select("key", F.explode("words").alias("word"))
+    # A word's rank is at most the number of words whose count has as many binary digits: 63 rows.
+    digits = F.length(F.bin("n")).alias("digits")
+    bounds = counts.groupBy(digits).agg(F.count("*").alias("words")).select(
+        "digits", F.sum("words").over(Window.orderBy(F.desc("digits"))).alias("rank"))
+    known = stored(counts.join(doubted.select("word").distinct(), "word").select("word", digits)
+                   .join(F.broadcast(bounds), "digits").select("word", "rank"), "secrets")
+    rarer = stored(doubted.join(known, "word").groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("words")), "secrets")
+
+    key, words = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("key", "words"))
+    return (docs.withColumn(key, F.md5(text)).join(rarer.toDF(key, words), key, "left").select(*docs.columns, words), ranks)
+
+
+def _find_all(batch: pa.RecordBatch, hard: float, ranks: dict[str, int]) -> Iterator[list[tuple[int, int, int]]]:
+    """Secrets of each text in a batch whose last column holds the texts' rarer words."""
+    for text, rarer in zip(batch.column("text"), batch.column(batch.num_columns - 1)):
+        own = ChainMap(dict(rarer.as_py()), ranks) if rarer.is_valid else ranks
+        yield find_secrets(text.as_py(), hard, lambda: own)
+
+
 def scan_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
     """Secrets in every text of ``docs`` (doc_id, text).
 
     Returns doc_id, n_assign, n_access, n_hex and n_guess, base_sha256 (lowercase hex digest of
     the spans of the three patterns) and spans: ``kind:start:end`` in code points, end exclusive,
-    comma-joined by start, then kind. One row per input row; null texts count as empty.
+    comma-joined by start, then kind. One row per input row, repeated rows included; null texts count
+    as empty. Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
+    texts, ranks = _with_dictionary(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), hard)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_secrets(t.as_py(), hard, lambda: ranks.value) for t in batch.column("text")]
+            found = list(_find_all(batch, hard, ranks.value))
             counts = [pa.array([sum(s[1] == k for s in f) for f in found], pa.int64()) for k in range(len(KINDS))]
             base = [hashlib.sha256(_spelt([s for s in f if s[1] < 3]).encode()).hexdigest() for f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *counts, pa.array(base, pa.string()),
                  pa.array([_spelt(f) for f in found], pa.string())], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return texts.mapInArrow(
         scan, "doc_id long, n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string")
 
 
 def mask_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; other columns stay as they are."""
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
+    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``.
+
+    All rows and all other columns stay as they are, whatever their names. Null and empty texts stay
+    null and empty, and an empty table gives no rows.
+    """
+    columns = docs.columns
+    texts, ranks = _with_dictionary(docs, hard)
 
-    def masked(text: str | None) -> str | None:
-        found = find_secrets(text, hard, lambda: ranks.value)
+    def masked(text: str | None, found: list[tuple[int, int, int]]) -> str | None:
         if not found:
             return text
         parts, at = [], 0
@@ -233,7 +300,8 @@ def mask_secrets(docs: DataFrame, hard: float = HARD) -> DataFrame:
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = pa.array((masked(t.as_py()) for t in batch.column(at)), batch.schema.field(at).type, size=batch.num_rows)
-            yield batch.set_column(at, batch.schema.field(at), texts)
+            own = pa.array((masked(t.as_py(), found) for t, found in zip(batch.column(at), _find_all(batch, hard, ranks.value))),
+                           batch.schema.field(at).type, size=batch.num_rows)
+            yield batch.set_column(at, batch.schema.field(at), own).select(columns)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return texts.mapInArrow(mask, docs.schema)
