@@ -29,15 +29,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def in_blocks(members: DataFrame, group: str, member: str, most: int) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, member: str, most: int, weight: str | None = None) -> DataFrame:
     """Bring any two members of one group together in some task of bounded size.
 
     Groups of one are left out. A group of more than ``most`` members is dealt into blocks, and
-    every pair of its blocks becomes a task of its own. Adds ``task``, a hash that rows to be
+    every pair of its blocks becomes a task of its own. A member counts as many times as its
+    integer column ``weight`` says, or once. Adds ``task``, a hash that rows to be
     compared share; a group's rows appear once per block of their group.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("n")).where("n > 1").select(
-        group, F.ceil(F.col("n") / F.lit(max(1, most // 2))).alias("blocks"))
+    sizes = members.groupBy(group).agg(F.count("*").alias("n"), F.sum(weight or F.lit(1)).alias("weight")).where("n > 1").select(
+        group, F.ceil(F.col("weight") / F.lit(max(1, most // 2))).alias("blocks"))
     sizes = sizes.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
     own = F.pmod(F.xxhash64(member), F.col("blocks"))
     # With several blocks, a block meets itself in the tasks it shares with the others.

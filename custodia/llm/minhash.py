@@ -30,6 +30,8 @@ BANDS, ROWS = 24, 3
 LIKELY = 0.5
 #: Most members that one task compares.
 TASK_MEMBERS = 8192
+#: Most bytes of full shingle sets that one task compares, on average over a group's tasks.
+TASK_BYTES = 1 << 26
 
 _SHIFTS = (np.arange(BANDS * ROWS, dtype=np.uint64) * np.uint64(0x9E3779B1)).astype(np.uint32)[:, None]
 
@@ -183,7 +185,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .distinct())
     candidates = (docs.join(texts, "doc_id").select("cluster", "set_key", "text")
                   .mapInArrow(_shingled, "cluster binary, set_key binary, shingles binary"))
-    compared = in_blocks(stored(candidates, "minhash"), "cluster", "set_key", TASK_MEMBERS)
+    # A long text takes the place of several members.
+    weight = F.ceil(F.length("shingles") * F.lit(TASK_MEMBERS / TASK_BYTES))
+    compared = in_blocks(stored(candidates.withColumn("weight", weight), "minhash"), "cluster", "set_key", TASK_MEMBERS, "weight")
     links = (compared.select("task", "set_key", "shingles").repartition("task").sortWithinPartitions("task")
              .mapInArrow(_confirmed_links, "a binary, b binary"))
     groups = components(links).withColumnRenamed("node", "set_key")
