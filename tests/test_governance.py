@@ -356,3 +356,29 @@ def test_published_tables_read_as_a_principal(spark, sf_small, scratch):
 def test_policies_are_loaded_without_their_grantees(spark):
     in_force = spark.createDataFrame([("b", "TRUE"), ("a", "region IS NULL")], "policy_id string, filter_predicate string")
     assert policies.load_policies(in_force) == [policies.Policy("a", "region IS NULL"), policies.Policy("b", "TRUE")]
+
+
+def test_thousands_of_predicates_are_judged(spark):
+    texts = [f"vendedor = 'Ana {i}'" for i in range(6000)] + ["regon = 'Lima'", "region = 'Lima", "cantidad"]
+    reasons = policies._check_predicates(spark, "fact_ventas", texts)
+    assert len(reasons) == len(texts)
+    assert {t: r for t, r in reasons.items() if r} == {
+        "regon = 'Lima'": "unknown_column", "region = 'Lima": "parse_error", "cantidad": "not_boolean"}
+
+
+def test_a_principal_with_thousands_of_policies(spark):
+    rows = spark.createDataFrame([("Ana 7", 1), ("Eva", 2)], "vendedor string, id_venta long")
+    mine = [policies.Policy(f"p{i}", f"vendedor = 'Ana {i}'") for i in range(3000)]
+    assert [r.id_venta for r in rows.where(policies.principal_filter(mine)).collect()] == [1]
+
+
+def test_unrelated_policies_do_not_multiply(spark):
+    # Each row has values of its own, and policies on one column know nothing of the others.
+    names = ["region", "categoria", "vendedor"]
+    fact = spark.range(4096).select(*[(F.shiftright("id", 4 * i) % 16).cast("string").alias(c) for i, c in enumerate(names)],
+                                    F.lit(1).cast("decimal(18,2)").alias("total"))
+    rules = [policies.Policy(f"{c}{v}", f"{c} = '{v}'") for c in names for v in range(16)] + [policies.Policy("all", "TRUE")]
+    parts = policies.related_parts(fact, rules)
+    assert sum(policies.admitted_totals(fact, p.policies, [], sizes=p.sizes).count() for p in parts) == 3 * 16
+    got = {r.policy_id: (r._n, r._s) for r in policies.totals_per_policy(fact, parts, []).collect()}
+    assert got == {p.policy_id: (4096, 4096) if p.policy_id == "all" else (256, 256) for p in rules}
