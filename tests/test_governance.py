@@ -382,3 +382,12 @@ def test_unrelated_policies_do_not_multiply(spark):
     assert sum(policies.admitted_totals(fact, p.policies, [], sizes=p.sizes).count() for p in parts) == 3 * 16
     got = {r.policy_id: (r._n, r._s) for r in policies.totals_per_policy(fact, parts, []).collect()}
     assert got == {p.policy_id: (4096, 4096) if p.policy_id == "all" else (256, 256) for p in rules}
+
+
+def test_redundant_predicates_over_several_columns(spark):
+    # ana's policies lie in one part of the work and bea's in another; ids and texts hold quotes and backslashes.
+    fact = spark.createDataFrame([("A", "x", 1), ("A", "y", 2), ("O'B\\", "x", 3)], "region string, vendedor string, total long")
+    of_ana, of_bea = ["region = 'A'", "vendedor = 'y'"], ["region = 'O''B\\\\'", "region IS NOT NULL"]
+    pairs = spark.createDataFrame([(t, "ana") for t in of_ana] + [(t, "bea") for t in of_bea], "policy_id string, principal string")
+    assert {tuple(r) for r in policies.redundant_predicates(fact, pairs).select("policy_id", "principal", "filas").collect()} == {
+        ("vendedor = 'y'", "ana", 1), (of_bea[0], "bea", 1)}
