@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custodia.functions.text import normal_form
 from custodia.functions.money import net_total
 from custodia.operators.sales import SALE_COLUMNS
+from custodia.session import stored
 
 STAGED_COLUMNS = SALE_COLUMNS + ["_archivo", "_cargado_at"]
 DIMENSION_COLUMNS = ["region", "categoria", "producto", "vendedor"]
@@ -41,9 +42,18 @@ def split_quarantine(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def dealt_by_sale(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to tasks by sale id, for groupings whose keys include ``id_venta``.
+
+    Spark would otherwise group each task's input before the shuffle. Nearly every sale id is
+    there once, so that keeps the whole input in memory, or spills it, and combines next to nothing.
+    """
+    return rows.repartition("id_venta")
+
+
 def distinct_rows(staged: DataFrame) -> DataFrame:
     """Staged rows with exact repeats removed; corrections sharing an id all stay."""
-    return staged.select(*STAGED_COLUMNS).distinct()
+    return dealt_by_sale(staged.select(*STAGED_COLUMNS)).distinct()
 
 
 def duplicate_ids(staged: DataFrame) -> DataFrame:
