@@ -59,10 +59,10 @@ def distinct_rows(staged: DataFrame) -> DataFrame:
 def duplicate_ids(staged: DataFrame) -> DataFrame:
     """Sale ids held by more than one staged row, with their distinct versions.
 
-    Exact repeats collapse in a first aggregation, so an id repeated very
-    often reaches the per-id aggregation as one row per distinct version.
+    Rows are shuffled once, by sale id: exact repeats collapse first, then
+    the versions of each id are counted where they are.
     """
-    versions = staged.groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = dealt_by_sale(staged.select(*STAGED_COLUMNS)).groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("id_venta")
         .agg(

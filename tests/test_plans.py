@@ -28,6 +28,7 @@ def plan(df) -> str:
 
 DEALT_BY_SALE = {
     "staging_dedup": staging.distinct_rows,
+    "duplicate_id_report": staging.duplicate_ids,
 }
 
 
