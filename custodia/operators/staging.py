@@ -174,13 +174,13 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     that instant resolve to the one that sorts last over the nine sale
     columns with nulls first. The choice is one ``max`` over a struct, an
     associative aggregate, so merging in any batches or order, or merging a
-    batch twice, gives the same table, and a hot id is reduced map-side.
+    batch twice, gives the same table.
     """
     keep = ["_cargado_at"] + SALE_COLUMNS
     rows = batch.select(*keep)
     if current is not None:
         rows = current.select(*keep).unionByName(rows)
-    latest = rows.groupBy("id_venta").agg(
+    latest = dealt_by_sale(rows).groupBy("id_venta").agg(
         F.max(F.struct(*[F.col(c) for c in ["_cargado_at"] + SALE_COLUMNS[1:]])).alias("_w")
     )
     return latest.select("id_venta", *[F.col("_w")[c].alias(c) for c in ["_cargado_at"] + SALE_COLUMNS[1:]]) \

@@ -29,6 +29,7 @@ def plan(df) -> str:
 DEALT_BY_SALE = {
     "staging_dedup": staging.distinct_rows,
     "duplicate_id_report": staging.duplicate_ids,
+    "fact_upsert_latest": lambda rows: staging.merge_latest(None, rows),
 }
 
 
