@@ -211,9 +211,10 @@ def preferred_spellings(sales: DataFrame, columns: list[str] | None = None) -> D
 def clean_sales(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current versions of all sales, as (clean sales, quarantined sales with ``reason``).
 
-    An invalid current version goes to the quarantine; no earlier one takes its place.
+    An invalid current version goes to the quarantine; no earlier one takes its place. The
+    versions are stored once, and both halves read them from there.
     """
-    judged = merge_latest(None, staged).withColumn("reason", quarantine_reason())
+    judged = stored(merge_latest(None, staged).withColumn("reason", quarantine_reason()), "judged")
     return judged.where("reason is null").select(*SALE_COLUMNS), judged.where("reason is not null")
 
 

@@ -52,7 +52,6 @@ def clean_fact_build(spark: SparkSession, source_dir: str, warehouse: Warehouse
     wh = warehouse or Warehouse.fresh(spark)
     clean, rejected = staging.clean_sales(read_table(spark, source_dir, STAGED_SALES))
     wh.publish(*CLEAN_QUARANTINE, rejected)
-    clean = stored(clean, "clean")
     return wh.publish(*CLEAN_SALES, staging.latest_fact(staging.respelt(clean, stored(staging.preferred_spellings(clean), "clean"))))
 
 

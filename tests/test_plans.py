@@ -38,3 +38,9 @@ def test_sales_are_not_grouped_before_their_shuffle(spark, name):
     lines = plan(DEALT_BY_SALE[name](sales(spark))).splitlines()
     below = [b for a, b in zip(lines, lines[1:]) if "Exchange hashpartitioning(id_venta" in a]
     assert below and not [b for b in below if "Aggregate" in b]
+
+
+def test_current_versions_are_found_once_for_both_halves(spark):
+    clean, rejected = staging.clean_sales(sales(spark))
+    assert "Aggregate" not in plan(clean) + plan(rejected)
+    assert (clean.count(), rejected.count()) == (3, 0)
