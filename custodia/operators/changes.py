@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.money import net_total
 from custodia.operators.sales import SALE_COLUMNS
-from custodia.operators.staging import utc_date
+from custodia.operators.staging import dealt_by_sale, utc_date
 
 
 def fact_changes(staged: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
@@ -56,13 +56,13 @@ def monthly_postings(staged: DataFrame, close_day: int = 6) -> DataFrame:
     A month closes at 00:00 UTC on ``close_day`` of the next one. Its first posting holds the
     figures of that instant; later closes post what late and corrected sales changed since. Each
     version of a sale counts from the first close after its load until a newer one replaces it,
-    so a close never depends on what is loaded after it.
+    so a close never depends on what is loaded after it. Rows are shuffled once, by sale id.
     """
     # The month that closes first after a load: loads before the close day still belong to the month before.
     days = F.floor(F.unix_micros("_cargado_at") / F.lit(86_400_000_000)).cast("int") - (close_day - 1)
     cierre = F.trunc(F.date_from_unix_date(days), "month")
     version = F.struct("_cargado_at", *SALE_COLUMNS[1:])
-    latest = staged.withColumn("cierre", cierre).groupBy("id_venta", "cierre").agg(F.max(version).alias("v"))
+    latest = dealt_by_sale(staged.select(*SALE_COLUMNS, "_cargado_at")).withColumn("cierre", cierre).groupBy("id_venta", "cierre").agg(F.max(version).alias("v"))
     by_close = Window.partitionBy("id_venta").orderBy("cierre")
     entries = latest.select("cierre", "v", F.lag("v").over(by_close).alias("old"))
 

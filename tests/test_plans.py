@@ -30,6 +30,7 @@ DEALT_BY_SALE = {
     "staging_dedup": staging.distinct_rows,
     "duplicate_id_report": staging.duplicate_ids,
     "fact_upsert_latest": lambda rows: staging.merge_latest(None, rows),
+    "monthly_close": changes.monthly_postings,
 }
 
 
