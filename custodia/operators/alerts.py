@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodia.operators.sales import SALE_COLUMNS
+from custodia.operators.staging import dealt_by_sale
 
 #: Same weekdays before and after a day that tell what is usual for it.
 NEIGHBOURS = 8
@@ -29,11 +30,11 @@ def sales_day_alerts(staged: DataFrame, unusual: float = UNUSUAL) -> DataFrame:
     count and ``desviacion`` how unusual the day is. Rows without a day or region are left out.
     """
     rows = staged.where("fecha is not null and region is not null")
-    versions = rows.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    versions = dealt_by_sale(rows.select(*SALE_COLUMNS)).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     daily = versions.groupBy("region", "fecha").agg(
         F.count(F.lit(1)).alias("ventas"), (F.sum("n") - F.count(F.lit(1))).alias("repetidas"))
     # Every region's days from its first to its last sale, one row each.
-    spans = daily.groupBy("region").agg(F.min("fecha").alias("a"), F.max("fecha").alias("b"))
+    spans = rows.groupBy("region").agg(F.min("fecha").alias("a"), F.max("fecha").alias("b"))
     calendar = spans.select("region", F.explode(F.sequence("a", "b")).alias("fecha"))
     filled = calendar.join(daily, ["region", "fecha"], "left").fillna(0, ["ventas", "repetidas"])
     weekday = Window.partitionBy("region", F.dayofweek("fecha")).orderBy("fecha").rowsBetween(-NEIGHBOURS, NEIGHBOURS)

@@ -31,6 +31,7 @@ DEALT_BY_SALE = {
     "duplicate_id_report": staging.duplicate_ids,
     "fact_upsert_latest": lambda rows: staging.merge_latest(None, rows),
     "monthly_close": changes.monthly_postings,
+    "sales_day_alerts": alerts.sales_day_alerts,
 }
 
 
