@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.session import stored
+
 #: Prices this many times above or below their product's median are implausible.
 PRICE_FACTOR = 5
 #: Quantities this many times above the 99th percentile are implausible: bulk orders stay below.
@@ -32,7 +34,10 @@ def implausible_sales(staged: DataFrame) -> DataFrame:
     products = sales.groupBy("producto").agg(
         F.percentile_approx("precio_unitario", 0.5, 1000).alias("precio"),
         F.when(F.count("cantidad") >= COMMON, high).alias("cantidad_producto")).where("producto is not null")
-    categories = sales.groupBy("categoria").agg(high.alias("cantidad_categoria")).where("categoria is not null")
+    # Stored, so that Spark knows how small it is and sends it to the sales: a product with a third of
+    # all rows would otherwise be sorted in one task.
+    products = stored(products, "products")
+    categories = stored(sales.groupBy("categoria").agg(high.alias("cantidad_categoria")).where("categoria is not null"), "categories")
     overall = sales.agg(high.alias("cantidad_total"))
     usual = (sales.join(products, "producto", "left").join(categories, "categoria", "left").join(F.broadcast(overall))  # one row
              .withColumn("alta", F.greatest(F.coalesce("cantidad_producto", "cantidad_categoria", "cantidad_total"), F.lit(1.0))))

@@ -46,3 +46,8 @@ def test_current_versions_are_found_once_for_both_halves(spark):
     clean, rejected = staging.clean_sales(sales(spark))
     assert "Aggregate" not in plan(clean) + plan(rejected)
     assert (clean.count(), rejected.count()) == (3, 0)
+
+
+def test_usual_values_are_sent_to_the_sales(spark):
+    many = spark.range(300_000).select(F.col("id").alias("n")).crossJoin(sales(spark, 1)).drop("n")
+    assert "SortMergeJoin" not in plan(plausibility.implausible_sales(many))
