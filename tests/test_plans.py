@@ -51,3 +51,8 @@ def test_current_versions_are_found_once_for_both_halves(spark):
 def test_usual_values_are_sent_to_the_sales(spark):
     many = spark.range(300_000).select(F.col("id").alias("n")).crossJoin(sales(spark, 1)).drop("n")
     assert "SortMergeJoin" not in plan(plausibility.implausible_sales(many))
+
+
+def test_days_of_a_batch_are_sent_to_the_table(spark):
+    many = spark.range(5_000_000).select(F.date_add(F.lit("2024-01-01"), (F.col("id") % 300).cast("int")).alias("fecha"), "id")
+    assert "SortMergeJoin" not in plan(loading.on_days_of(many, many))
