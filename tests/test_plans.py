@@ -56,3 +56,11 @@ def test_usual_values_are_sent_to_the_sales(spark):
 def test_days_of_a_batch_are_sent_to_the_table(spark):
     many = spark.range(5_000_000).select(F.date_add(F.lit("2024-01-01"), (F.col("id") % 300).cast("int")).alias("fecha"), "id")
     assert "SortMergeJoin" not in plan(loading.on_days_of(many, many))
+
+
+def test_compaction_leaves_days_within_their_budget(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    loading.publish_fact(wh, sales(spark))
+    before = {r.path for r in loading.partition_files(wh).collect()}
+    loading.compact(wh)
+    assert {r.path for r in loading.partition_files(wh).collect()} == before != set()
