@@ -87,7 +87,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str, since: dt.datetime
 def erase_seller(wh: Warehouse, seller: str, alias: str) -> tuple[DataFrame, list[str]]:
     """Replace a seller's name, in all its spellings, by ``alias`` in staging, facts and kept uploads.
 
-    Only days with the seller's sales are rewritten. Older versions of the tables are dropped.
+    Only days with the seller's sales are rewritten, each row where it is read. Older versions of the tables are dropped.
     Returns the changed fact rows as they now stand, and the folders with old files that earlier
     runs wrote: the name is gone from disk once the operator has deleted them.
     """
@@ -99,8 +99,10 @@ def erase_seller(wh: Warehouse, seller: str, alias: str) -> tuple[DataFrame, lis
         spellings.count()
         theirs = stored(rows.join(spellings, "vendedor", "left_semi").select(*rows.columns).withColumn("vendedor", F.lit(alias)), "erased")
         if not theirs.isEmpty():
-            others = loading.on_days_of(rows, theirs).join(spellings, "vendedor", "left_anti").select(*rows.columns)
-            wh.replace_partitions(*table, theirs.unionByName(others), theirs.select("fecha"))
+            names = F.broadcast(spellings.withColumn("_theirs", F.lit(True)))  # the few spellings of one name
+            renamed = loading.on_days_of(rows, theirs).join(names, "vendedor", "left").withColumn(
+                "vendedor", F.when(F.col("_theirs"), F.lit(alias)).otherwise(F.col("vendedor")))
+            wh.replace_partitions(*table, renamed, theirs.select("fecha"), laid_out=True)
         spellings.unpersist()
         left += wh.retire_versions(*table)
         changed = theirs if table == FACT else changed
@@ -121,7 +123,8 @@ def seller_erasure(spark: SparkSession, source_dir: str, seller: str = "Efrén D
     if not wh.exists(*STAGING):
         wh.publish(*STAGING, read_table(spark, source_dir, STAGED_SALES), loading.DAY_CLUSTERED)
     if not wh.exists(*FACT):
-        loading.publish_fact(wh, wh.table(*STAGING))
+        laid_out = wh.layout_of(*STAGING) == ("fecha", ["region"])
+        loading.publish_fact(wh, wh.table(*STAGING), laid_out=laid_out)
     if not wh.exists(*KEPT_UPLOADS):
         wh.publish(*KEPT_UPLOADS, read_table(spark, source_dir, CSV_LINES))
     return erase_seller(wh, seller, alias)[0]

@@ -64,3 +64,21 @@ def test_compaction_leaves_days_within_their_budget(spark, scratch):
     before = {r.path for r in loading.partition_files(wh).collect()}
     loading.compact(wh)
     assert {r.path for r in loading.partition_files(wh).collect()} == before != set()
+
+
+def test_a_name_is_erased_without_a_shuffle(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.publish(*loading.STAGING, sales(spark), loading.DAY_CLUSTERED)
+    loading.publish_fact(wh, wh.table(*loading.STAGING), laid_out=True)
+    lines = spark.createDataFrame([("f", "a.csv", dt.datetime(2024, 1, 9), 1, "id_venta")],
+                                  "file_id string, archivo string, cargado_at timestamp, linea int, texto string")
+    wh.publish(*updates.KEPT_UPLOADS, lines)
+
+    def shuffled(*_):
+        raise AssertionError("rows are dealt again")
+
+    monkeypatch.setattr(type(lines), "repartitionByRange", shuffled)
+    changed = updates.erase_seller(wh, "ana 1", "Nadie")[0]
+    assert [r.vendedor for r in changed.collect()] == ["Nadie"]
+    for table in (loading.STAGING, loading.FACT):
+        assert sorted(r.vendedor for r in wh.table(*table).collect()) == ["Ana 0", "Ana 2", "Nadie"]
